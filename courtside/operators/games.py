@@ -20,23 +20,30 @@ def _win(wl: str = "WL") -> F.Column:
 
 
 def with_opponents(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
-    """Add ``team_rows_in_game``, ``distinct_teams_in_game`` and ``opp_<col>`` for each column.
+    """Add ``team_rows_in_game``, ``distinct_teams_in_game``, ``opp_win`` and ``opp_<col>`` per column.
 
-    ``opp_<col>`` is null unless the game has exactly two rows and both values are present.
+    In a game with exactly two rows the opponent is the other TEAM_ID: its value is the
+    ``min_by``/``max_by`` over TEAM_ID within the game window, nulls kept as they are.
+    Other games get null opponent values.
     """
     game = Window.partitionBy("GAME_ID")
+    hi = F.max("TEAM_ID").over(game)
+
+    def other(c: F.Column) -> F.Column:
+        return F.when(F.col("TEAM_ID") == hi, F.min_by(c, F.col("TEAM_ID")).over(game)).otherwise(
+            F.max_by(c, F.col("TEAM_ID")).over(game)
+        )
+
     out = team_rows.withColumns(
         {
             "team_rows_in_game": F.count(F.lit(1)).over(game),
             "distinct_teams_in_game": F.size(F.collect_set("TEAM_ID").over(game)),
-            "_win": _win(),
         }
-    ).withColumn("opp_win", F.sum("_win").over(game) - F.col("_win"))
-    opp = {}
-    for c in columns:
-        both = (F.col("team_rows_in_game") == 2) & (F.count(c).over(game) == 2)
-        opp[f"opp_{c}"] = F.when(both, F.sum(c).over(game) - F.col(c))
-    return out.withColumns(opp).drop("_win")
+    )
+    two = F.col("team_rows_in_game") == 2
+    opp = {f"opp_{c}": F.when(two, other(F.col(c))) for c in columns}
+    opp["opp_win"] = F.when(two, other(_win()))
+    return out.withColumns(opp)
 
 
 def counted_games(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:

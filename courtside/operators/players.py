@@ -8,6 +8,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from courtside.schema import GAME_COUNT_COLUMNS, LOADED_AT
 
@@ -47,7 +48,7 @@ def normal_name_py(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_name(names: pd.Series) -> pd.Series:
     """Arrow-batched name normal form (Spark has no Unicode normalisation built in)."""
     return names.map(normal_name_py, na_action="ignore")

@@ -59,7 +59,7 @@ PLAYER_GAME_COUNTS = ("FGM", "FGA", "FG3M", "FG3A", "FTM", "FTA", "OREB", "DREB"
 def player_game_rules() -> list[tuple[str, Column]]:
     """Rules for a landed player box-score row, in the order they are checked."""
     c = F.col
-    date_ok = c("GAME_DATE").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c("GAME_DATE"), F.lit("yyyy-MM-dd")).isNotNull()
+    date_ok = c("GAME_DATE").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c("GAME_DATE"), "yyyy-MM-dd").isNotNull()
     negative = None
     for name in (*PLAYER_GAME_COUNTS, "MIN"):
         neg = F.coalesce(c(name) < 0, F.lit(False))

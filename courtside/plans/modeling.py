@@ -68,16 +68,42 @@ def forest(
     return Pipeline(stages=[assembler, rf])
 
 
-def fixed_layout(df: DataFrame, keys: Sequence[str] = ("team_id", "season")) -> DataFrame:
-    """Hash-partition and sort rows so the forest's bootstrap draws repeat for the same data and seed."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def fixed_layout(df: DataFrame, keys: Sequence[str] = ("team_id", "season"), rows_per_partition: int = 200_000) -> DataFrame:
+    """Hash-partition and sort rows so the forest's bootstrap draws repeat for the same data and seed.
+
+    The partition count follows the row count (about ``rows_per_partition`` rows each, at
+    most the shuffle partition count), so small training sets do not pay for idle tasks
+    at every tree level and large ones spread across the cluster.
+    """
+    rows = df.count()
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(cap, -(-rows // rows_per_partition)))
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(train: DataFrame, features: Sequence[str] = S.MODEL_FEATURES, **params) -> PipelineModel:
-    """Fit the forest on training rows, with balanced weights computed on those rows only."""
-    weighted = fixed_layout(with_class_weights(train, S.LABEL, WEIGHT).withColumn(S.LABEL, F.col(S.LABEL).cast("double")))
-    return forest(features, **params).fit(weighted)
+    """Fit the forest on training rows, with balanced weights computed on those rows only.
+
+    The training rows are cached for the fit: weights, layout and every tree level read them.
+    """
+    keys = [k for k in ("team_id", "season") if k in train.columns]
+    rows = train.select(*keys, *features, S.LABEL).persist()
+    try:
+        weighted = with_class_weights(rows, S.LABEL, WEIGHT).withColumn(S.LABEL, F.col(S.LABEL).cast("double"))
+        return forest(features, **params).fit(fixed_layout(weighted, keys))
+    finally:
+        rows.unpersist()
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise a small, often reused table in the shared checkpoint folder and cut its lineage.
+
+    Folds and reports read it many times; a reliable checkpoint survives a lost executor.
+    """
+    from courtside.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -109,7 +135,7 @@ def precision_at_k(ranked: DataFrame, k: int = 4, actual: str = "actual") -> Dat
 
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    return holdout_split(PF.labelled(spark, root))
+    return stable(holdout_split(PF.labelled(spark, root)))
 
 
 def predict_latest(labelled: DataFrame, **forest_params) -> tuple[DataFrame, PipelineModel, DataFrame]:
@@ -117,6 +143,7 @@ def predict_latest(labelled: DataFrame, **forest_params) -> tuple[DataFrame, Pip
 
     Ranked rows: team_id, team_name, actual, predicted_probability, position.
     """
+    labelled = stable(labelled)
     split = holdout_split(labelled).join(
         labelled.select("team_id", "season", "team_name"), ["team_id", "season"]
     )
@@ -213,7 +240,7 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_test_rows(spark: SparkSession, root: str, score_col: str = "net_rating_proxy") -> DataFrame:
     """Test rows with a given metric in the role of the score, for checking ranking and AUC."""
-    labelled = PF.labelled(spark, root)
+    labelled = stable(PF.labelled(spark, root))
     test = split_rows(spark, root).where(F.col("split") == "test")
     return test.join(labelled.select("team_id", "season", "team_name"), ["team_id", "season"]).select(
         "team_id", "team_name", "season", F.col(score_col).alias("score"), F.col(S.LABEL).alias("actual")
@@ -279,6 +306,7 @@ def real_seasons(labelled: DataFrame) -> list[str]:
 
 def leave_one_season_out(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
     """Hold out each real season in turn; '-reg' rows always train. Per-season AUC plus a 'mean' row."""
+    labelled = stable(labelled)
     folds = []
     for s in real_seasons(labelled):
         folds.append((s, labelled.where(F.col("season") != s), labelled.where(F.col("season") == s)))
@@ -300,6 +328,7 @@ def leave_one_season_out(labelled: DataFrame, parallelism: int = 4) -> DataFrame
 
 def rolling_origin(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
     """For each real season after the first, train only on earlier seasons ('-reg' stripped) and score it."""
+    labelled = stable(labelled)
     base = F.regexp_replace(F.col("season"), S.REG_TAG + "$", "")
     seasons = real_seasons(labelled)
     folds = []
@@ -337,7 +366,7 @@ def regular_season_forecast(spark: SparkSession, root: str) -> DataFrame:
     table = PF.regular_playoff_features_query(spark, root)
     reg_features = [f"{S.REG_PREFIX}{m}" for m in S.MODEL_FEATURES]
     reg_metrics = [f"{S.REG_PREFIX}{m}" for m in S.METRICS]
-    complete = C.drop_incomplete(table.select(*S.ID_COLUMNS, *reg_metrics, S.LABEL))
+    complete = stable(C.drop_incomplete(table.select(*S.ID_COLUMNS, *reg_metrics, S.LABEL)))
     latest = complete.agg(F.max("season").alias("_latest"))
     marked = complete.crossJoin(F.broadcast(latest))
     train = marked.where(F.col("season") < F.col("_latest"))

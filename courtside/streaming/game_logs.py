@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside import schema as S
 from courtside.session import new_run_dir
@@ -19,7 +19,10 @@ TEAM_RECORDS = Derived(
         F.sum((F.col("WL") == "W").cast("long")).alias("wins"),
         F.sum((F.col("WL") == "L").cast("long")).alias("losses"),
     ),
-    schema=StructType.fromDDL("TEAM_ID bigint, SEASON string, games bigint, wins bigint, losses bigint"),
+    schema=StructType([
+        StructField("TEAM_ID", LongType()), StructField("SEASON", StringType()),
+        StructField("games", LongType()), StructField("wins", LongType()), StructField("losses", LongType()),
+    ]),
 )
 
 LEAGUE_DAILY_POINTS = Derived(
@@ -30,7 +33,10 @@ LEAGUE_DAILY_POINTS = Derived(
         F.count(F.lit(1)).alias("player_rows"),
         F.sum("PTS").alias("points"),
     ),
-    schema=StructType.fromDDL("LEAGUE_ID bigint, GAME_DATE string, games bigint, player_rows bigint, points bigint"),
+    schema=StructType([
+        StructField("LEAGUE_ID", LongType()), StructField("GAME_DATE", StringType()),
+        StructField("games", LongType()), StructField("player_rows", LongType()), StructField("points", LongType()),
+    ]),
 )
 
 
