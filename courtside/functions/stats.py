@@ -28,39 +28,46 @@ def correlation_long(
     """Pairwise-complete Pearson correlation of every ordered column pair, in long form.
 
     Each pair uses the rows where both values are present and finite. The result is null
-    with fewer than two such rows or when either column is constant there. All pairs come
-    from one partial-then-final aggregation (``regr_sxy``/``regr_sxx``/``regr_syy``, which
-    skip rows where either side is null), so the table is scanned once.
-    Returns ``(*by, feature_a, feature_b, corr)``.
+    with fewer than two such rows or when either column is constant there.
+
+    Every row is expanded into one (pair, x, y) entry per unordered pair right before a
+    partial aggregation in the same stage, so the expansion never reaches a shuffle: each
+    task sends one running moment per pair and group. ``regr_sxy``/``regr_sxx``/``regr_syy``
+    skip entries where either side is null and are numerically stable (centred updates).
+    Each unordered pair is computed once and emitted in both orders, so the matrix is
+    exactly symmetric. Returns ``(*by, feature_a, feature_b, corr)``.
     """
     columns = list(columns)
     by = list(by)
     clean = df.select(*by, *[_finite(c).alias(c) for c in columns])
-    aggs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            x, y = F.col(a), F.col(b)
-            # regr_* take (y, x); sxy is symmetric, sxx is over the second argument.
-            aggs += [
-                F.regr_sxy(y, x).alias(f"sxy_{i}_{columns.index(b)}"),
-                F.regr_sxx(y, x).alias(f"sxx_{i}_{columns.index(b)}"),
-                F.regr_syy(y, x).alias(f"syy_{i}_{columns.index(b)}"),
-                F.regr_count(y, x).alias(f"n_{i}_{columns.index(b)}"),
-            ]
-    moments = clean.groupBy(*by).agg(*aggs)
-    pairs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            sxy, sxx, syy, n = (F.col(f"{p}_{lo}_{hi}") for p in ("sxy", "sxx", "syy", "n"))
-            corr = F.when(
-                (n >= 2) & (sxx > 0) & (syy > 0),
-                F.try_divide(sxy, F.sqrt(sxx * syy)),
-            )
-            if digits is not None:
-                corr = round_half_even(corr, digits)
-            pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.alias("corr")))
-    return moments.select(*by, F.inline(F.array(*pairs)))
+    entries = [
+        F.struct(F.lit(a).alias("_a"), F.lit(b).alias("_b"), F.col(a).alias("_x"), F.col(b).alias("_y"))
+        for i, a in enumerate(columns)
+        for b in columns[i:]
+    ]
+    moments = (
+        clean.select(*by, F.inline(F.array(*entries)))
+        .groupBy(*by, "_a", "_b")
+        .agg(
+            F.regr_sxy("_y", "_x").alias("_sxy"),
+            F.regr_sxx("_y", "_x").alias("_sxx"),
+            F.regr_syy("_y", "_x").alias("_syy"),
+            F.regr_count("_y", "_x").alias("_n"),
+        )
+    )
+    corr = F.when(
+        (F.col("_n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))),
+    )
+    if digits is not None:
+        corr = round_half_even(corr, digits)
+    both_orders = F.array_distinct(
+        F.array(
+            F.struct(F.col("_a").alias("feature_a"), F.col("_b").alias("feature_b"), corr.alias("corr")),
+            F.struct(F.col("_b").alias("feature_a"), F.col("_a").alias("feature_b"), corr.alias("corr")),
+        )
+    )
+    return moments.select(*by, F.inline(both_orders))
 
 
 def _label_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

@@ -48,10 +48,19 @@ def normal_name_py(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
 
 
-@F.pandas_udf(StringType())
-def normal_name(names: pd.Series) -> pd.Series:
-    """Arrow-batched name normal form (Spark has no Unicode normalisation built in)."""
-    return names.map(normal_name_py, na_action="ignore")
+def normal_name_udf():
+    """Arrow-batched name normal form (Spark has no Unicode normalisation built in).
+
+    Built as a nested function so it travels to executors by value and needs nothing
+    but the standard library there.
+    """
+
+    def normal(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda n: " ".join(ud.normalize("NFC", n).split()).casefold(), na_action="ignore")
+
+    return F.pandas_udf(normal, StringType())
 
 
 def name_variants(names: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def name_variants(names: DataFrame) -> DataFrame:
     per-row Python helper runs once per distinct spelling rather than per landed row.
     """
     distinct = names.where(F.col("PLAYER_NAME").isNotNull()).select("PLAYER_ID", "PLAYER_NAME").distinct()
-    normal = distinct.withColumn("_normal", normal_name(F.col("PLAYER_NAME")))
+    normal = distinct.withColumn("_normal", normal_name_udf()(F.col("PLAYER_NAME")))
     per_player = normal.groupBy("PLAYER_ID").agg(
         F.array_sort(F.collect_set("PLAYER_NAME")).alias("raw_names"),
         F.array_sort(F.collect_set("_normal")).alias("normal_names"),
