@@ -64,16 +64,18 @@ def forest(
         impurity="gini",
         bootstrap=True,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, rf])
 
 
-def fixed_layout(df: DataFrame, keys: Sequence[str] = ("team_id", "season"), rows_per_partition: int = 200_000) -> DataFrame:
+def fixed_layout(df: DataFrame, keys: Sequence[str] = ("team_id", "season"), rows_per_partition: int = 50_000) -> DataFrame:
     """Hash-partition and sort rows so the forest's bootstrap draws repeat for the same data and seed.
 
     The partition count follows the row count (about ``rows_per_partition`` rows each, at
-    most the shuffle partition count), so small training sets do not pay for idle tasks
-    at every tree level and large ones spread across the cluster.
+    most the shuffle partition count): a training set of a few thousand team-seasons is one
+    task, with no per-level scheduling of idle tasks, and large ones spread across the cluster.
     """
     rows = df.count()
     cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -304,7 +306,7 @@ def real_seasons(labelled: DataFrame) -> list[str]:
     return sorted(r["season"] for r in rows)
 
 
-def leave_one_season_out(labelled: DataFrame, parallelism: int = 8) -> DataFrame:
+def leave_one_season_out(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
     """Hold out each real season in turn; '-reg' rows always train. Per-season AUC plus a 'mean' row."""
     labelled = stable(labelled)
     folds = []
@@ -326,7 +328,7 @@ def leave_one_season_out(labelled: DataFrame, parallelism: int = 8) -> DataFrame
     return per.unionByName(mean)
 
 
-def rolling_origin(labelled: DataFrame, parallelism: int = 8) -> DataFrame:
+def rolling_origin(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
     """For each real season after the first, train only on earlier seasons ('-reg' stripped) and score it."""
     labelled = stable(labelled)
     base = F.regexp_replace(F.col("season"), S.REG_TAG + "$", "")

@@ -13,11 +13,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "courtside") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, UI off."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "courtside",
+    driver_memory: str = "16g",
+) -> SparkSession:
+    """A local session configured the way the jobs expect: AQE on, UTC, UI off.
+
+    On a cluster the session comes from the cluster's own configuration instead.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
