@@ -190,3 +190,29 @@ def approx_points_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+def weighted_mean(value: str, weight: F.Column) -> F.Column:
+    """Weighted mean of ``value`` over rows where it is present; null when their weights sum to 0."""
+    v = F.col(value)
+    return F.try_divide(F.sum(v * weight), F.sum(F.when(v.isNotNull(), weight)))
+
+
+def team_player_profile(merged: DataFrame) -> DataFrame:
+    """Team-season profile of the joined player table: roster size, minutes, minutes-weighted ratings.
+
+    Each player row weighs by its playoff minutes (gp * min). Rows without a team are left out.
+    """
+    minutes = F.col("gp") * F.col("min")
+    return (
+        merged.where(F.col("team_id").isNotNull())
+        .groupBy("team_id", "season")
+        .agg(
+            F.count(F.lit(1)).alias("players"),
+            F.sum(minutes).alias("player_minutes"),
+            weighted_mean("usg_pct", minutes).alias("weighted_usg_pct"),
+            weighted_mean("ts_pct", minutes).alias("weighted_ts_pct"),
+            weighted_mean("net_rating", minutes).alias("weighted_net_rating"),
+            F.max("pie").alias("top_pie"),
+        )
+    )

@@ -102,3 +102,13 @@ def game_log_validation(spark: SparkSession, root: str, out_dir: str | None = No
     )
     bad = spark.read.parquet(f"{out}/quarantine").select("GAME_ID", "PLAYER_ID", S.LOADED_AT, "status", "reason")
     return written.unionByName(bad)
+
+
+def team_player_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes-weighted player ratings of each playoff team-season, next to how far the team went."""
+    from courtside.functions.features import deep_run
+    from courtside.plans.features import playoff_modeling_table
+
+    profile = PL.team_player_profile(merge_player_stats(spark, root))
+    outcome = playoff_modeling_table(spark, root).select("team_id", "season", S.STAGE)
+    return profile.join(outcome, ["team_id", "season"], "left").withColumn(S.LABEL, deep_run(F.col(S.STAGE)))

@@ -458,3 +458,17 @@ STREAMED_LEAGUE_DAILY_POINTS = (
     "SELECT LEAGUE_ID, GAME_DATE, count(DISTINCT GAME_ID) AS games, count(*) AS player_rows, sum(PTS) AS points "
     f"FROM ({CURRENT_PLAYER_GAME_LOGS}) GROUP BY ALL"
 )
+
+
+def _weighted(value: str) -> str:
+    return f"sum({value} * gp * min) / NULLIF(sum(CASE WHEN {value} IS NOT NULL THEN gp * min END), 0)"
+
+
+TEAM_PLAYER_PROFILE = (
+    "SELECT p.*, o.playoff_stage, CASE WHEN o.playoff_stage IN ('Conference Finals', 'Finals', 'Champion') THEN 1 "
+    "ELSE 0 END AS deep_playoff_run FROM (SELECT team_id, season, count(*) AS players, sum(gp * min) AS player_minutes, "
+    f"{_weighted('usg_pct')} AS weighted_usg_pct, {_weighted('ts_pct')} AS weighted_ts_pct, "
+    f"{_weighted('net_rating')} AS weighted_net_rating, max(pie) AS top_pie FROM ({MERGED_PLAYER_STATS}) "
+    f"WHERE team_id IS NOT NULL GROUP BY ALL) p LEFT JOIN ({PLAYOFF_MODELING_TABLE}) o "
+    "ON p.team_id = o.team_id AND p.season = o.season"
+)
