@@ -170,3 +170,25 @@ def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") ->
     """Attach the balanced weight of each row's label; the weight table has one row per class."""
     weights = balanced_class_weights(df, label).select(label, F.col("weight").alias(weight_col))
     return df.join(F.broadcast(weights), label)
+
+
+def global_positions(df: DataFrame, order: Sequence[F.Column], name: str = "position", blocks: int | None = None) -> DataFrame:
+    """Number rows 1.. in a total ``order`` without gathering them into one task.
+
+    A range partitioning splits the ordered rows into contiguous blocks; each block's row
+    count is totalled (one row per block), an offset per block is the count of all earlier
+    blocks, and a row's position is its block offset plus its row number inside the block.
+    ``order`` must be a total order (break ties down to a key) for positions to repeat.
+    """
+    spark = df.sparkSession
+    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id())
+    sizes = ranged.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_block", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_block").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offsets), "_block")
+        .withColumn(name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+        .drop("_block", "_offset")
+    )

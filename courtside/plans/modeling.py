@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside import schema as S
-from courtside.functions.stats import balanced_class_weights, binned_auc, exact_auc, with_class_weights
+from courtside.functions.stats import balanced_class_weights, binned_auc, exact_auc, global_positions, with_class_weights
 from courtside.operators import columns as C
 from courtside.plans import features as PF
 from courtside.session import new_run_dir
@@ -115,8 +115,15 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFra
 
 
 def rank_scores(df: DataFrame, score_col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Position 1.. by descending score, ties by team_name (binary order), then team_id."""
-    w = Window.partitionBy(*by).orderBy(F.col(score_col).desc(), F.col("team_name").asc(), F.col("team_id").asc())
+    """Position 1.. by descending score, ties by team_name (binary order), then team_id.
+
+    Without groups the ranking spans all rows, so it is numbered by range-partitioned blocks
+    rather than a single-partition window; per group, a window per group does the numbering.
+    """
+    order = [F.col(score_col).desc_nulls_last(), F.col("team_name").asc(), F.col("team_id").asc()]
+    if not by:
+        return global_positions(df, order)
+    w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("position", F.row_number().over(w).cast("int"))
 
 

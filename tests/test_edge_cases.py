@@ -260,3 +260,39 @@ def test_version_history_opens_on_change_only(spark):
     hist = version_history(df, ["k"], ["v"]).orderBy("version").collect()
     assert [(h.version, h.v, h.is_current) for h in hist] == [(1, 10.0, False), (2, None, False), (3, 11.0, True)]
     assert hist[0].valid_to == hist[1].valid_from
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 9])
+def test_global_positions_match_a_full_sort(spark, blocks):
+    from courtside.functions.stats import global_positions
+
+    rnd = random.Random(blocks)
+    rows = [(i, f"T{rnd.randint(0, 30):02d}", float(rnd.randint(0, 10))) for i in range(300)]
+    df = spark.createDataFrame(rows, "team_id int, team_name string, score double")
+    order = [F.col("score").desc(), F.col("team_name").asc(), F.col("team_id").asc()]
+    got = {r.team_id: r.position for r in global_positions(df, order, blocks=blocks).collect()}
+    want = sorted(rows, key=lambda r: (-r[2], r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(want)}
+
+
+@pytest.mark.parametrize("max_steps", [1000, 3])
+def test_upsert_equals_latest_versions_and_replays_cleanly(spark, tmp_path, max_steps):
+    from courtside.plans import dashboards as PD
+    from courtside.schema import TEAM_EXTRACT_KEY
+
+    rows = [
+        (1, "2024-25", "Playoffs", "PerGame", 3, "2025-04-20 06:00:00"),
+        (1, "2024-25", "Playoffs", "PerGame", 5, "2025-04-27 06:00:00"),
+        (1, "2024-25", "Playoffs", "PerGame", 5, "2025-04-27 06:00:00"),
+        (2, "2023-24", "Playoffs", "PerGame", 9, "2024-06-01 06:00:00"),
+        (2, "2024-25", "Regular Season", "Totals", 70, "2025-04-14 06:00:00"),
+        (1, "2024-25", "Playoffs", "Totals", 30, "2025-04-21 06:00:00"),
+    ]
+    landed = spark.createDataFrame(rows, "TEAM_ID long, SEASON string, SEASON_TYPE string, PER_MODE string, GP long, t string")
+    landed = landed.withColumn("LOADED_AT", F.to_timestamp_ntz("t")).drop("t")
+    target = str(tmp_path / "target")
+    PD.merge_landings(spark, landed, target, max_steps=max_steps)
+    PD.merge_landings(spark, landed, target, max_steps=max_steps)
+    got = PD.read_upsert_target(spark, target, landed.schema)
+    want = latest_versions(landed, TEAM_EXTRACT_KEY)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
