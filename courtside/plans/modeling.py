@@ -313,7 +313,7 @@ def real_seasons(labelled: DataFrame) -> list[str]:
     return sorted(r["season"] for r in rows)
 
 
-def leave_one_season_out(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
+def leave_one_season_out(labelled: DataFrame, parallelism: int = 5) -> DataFrame:
     """Hold out each real season in turn; '-reg' rows always train. Per-season AUC plus a 'mean' row."""
     labelled = stable(labelled)
     folds = []
@@ -335,7 +335,7 @@ def leave_one_season_out(labelled: DataFrame, parallelism: int = 4) -> DataFrame
     return per.unionByName(mean)
 
 
-def rolling_origin(labelled: DataFrame, parallelism: int = 4) -> DataFrame:
+def rolling_origin(labelled: DataFrame, parallelism: int = 5) -> DataFrame:
     """For each real season after the first, train only on earlier seasons ('-reg' stripped) and score it."""
     labelled = stable(labelled)
     base = F.regexp_replace(F.col("season"), S.REG_TAG + "$", "")
