@@ -1,8 +1,8 @@
 """Team game-log analytics: opponents, series, integrity, ratings, splits, form and streaks.
 
 A game counts when it has exactly two current team rows with different TEAM_IDs. The
-opponent's value of a column is the game's total minus the row's own value, computed
-with one window partitioned by GAME_ID, so pairing needs a single shuffle and no self-join.
+opponent's values come from a per-game summary (one row per game, aggregated map-side)
+joined back to the rows, so no self-join of the rows and no task holding a whole game.
 """
 
 from __future__ import annotations
@@ -22,28 +22,37 @@ def _win(wl: str = "WL") -> F.Column:
 def with_opponents(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
     """Add ``team_rows_in_game``, ``distinct_teams_in_game``, ``opp_win`` and ``opp_<col>`` per column.
 
-    In a game with exactly two rows the opponent is the other TEAM_ID: its value is the
-    ``min_by``/``max_by`` over TEAM_ID within the game window, nulls kept as they are.
-    Other games get null opponent values.
+    A per-game summary holds the row count and, for the lowest and highest TEAM_ID, each
+    column's value (``min_by``/``max_by``, hash-aggregated map-side). Joining it back gives
+    every row its opponent: the other end of the game. The summary has one row per game,
+    so a hot game id is split by adaptive skew-join handling instead of landing in one task.
+    Games without exactly two rows get null opponent values; ``distinct_teams_in_game`` is
+    exact for two-row games (2 when the two TEAM_IDs differ).
     """
-    game = Window.partitionBy("GAME_ID")
-    hi = F.max("TEAM_ID").over(game)
-
-    def other(c: F.Column) -> F.Column:
-        return F.when(F.col("TEAM_ID") == hi, F.min_by(c, F.col("TEAM_ID")).over(game)).otherwise(
-            F.max_by(c, F.col("TEAM_ID")).over(game)
-        )
-
-    out = team_rows.withColumns(
-        {
-            "team_rows_in_game": F.count(F.lit(1)).over(game),
-            "distinct_teams_in_game": F.size(F.collect_set("TEAM_ID").over(game)),
-        }
+    # A row without a game id can never be paired; dropping it first also makes both join
+    # branches the same plan, so the shuffle of the rows is computed once and reused.
+    rows = team_rows.where(F.col("GAME_ID").isNotNull()).withColumn("_win", _win())
+    values = sorted({*columns, "_win"})
+    summary = rows.groupBy("GAME_ID").agg(
+        F.count(F.lit(1)).alias("team_rows_in_game"),
+        F.min("TEAM_ID").alias("_lo_team"),
+        F.max("TEAM_ID").alias("_hi_team"),
+        *[F.min_by(c, "TEAM_ID").alias(f"_lo_{c}") for c in values],
+        *[F.max_by(c, "TEAM_ID").alias(f"_hi_{c}") for c in values],
     )
+    joined = rows.join(summary, "GAME_ID")
     two = F.col("team_rows_in_game") == 2
-    opp = {f"opp_{c}": F.when(two, other(F.col(c))) for c in columns}
-    opp["opp_win"] = F.when(two, other(_win()))
-    return out.withColumns(opp)
+    is_hi = F.col("TEAM_ID") == F.col("_hi_team")
+
+    def other(c: str) -> F.Column:
+        return F.when(two, F.when(is_hi, F.col(f"_lo_{c}")).otherwise(F.col(f"_hi_{c}")))
+
+    distinct = F.when(F.col("_lo_team") == F.col("_hi_team"), F.lit(1)).otherwise(F.lit(2))
+    out = joined.withColumns(
+        {"distinct_teams_in_game": distinct, "opp_win": other("_win"), **{f"opp_{c}": other(c) for c in columns}}
+    )
+    helpers = [c for c in summary.columns if c.startswith(("_lo_", "_hi_"))]
+    return out.drop("_win", *helpers)
 
 
 def counted_games(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
@@ -73,13 +82,15 @@ def series_results(team_rows: DataFrame) -> DataFrame:
 
 
 def game_integrity(team_rows: DataFrame, player_rows: DataFrame) -> DataFrame:
-    """Per GAME_ID: team_rows and the first failing check (team_rows, result, score, margin, players) or 'ok'."""
+    """Per GAME_ID: team_rows and the first failing check (team_rows, result, score, margin, players) or 'ok'.
+
+    Everything is an aggregate per game (partial, map-side). A row's margin is right when
+    PLUS_MINUS - 2*PTS equals minus the game's points, so all rows are right exactly when the
+    smallest and largest PLUS_MINUS - 2*PTS both equal -sum(PTS).
+    """
     player_pts = player_rows.groupBy("GAME_ID", "TEAM_ID").agg(F.sum("PTS").alias("_player_pts"))
-    game = Window.partitionBy("GAME_ID")
-    rows = team_rows.join(player_pts, ["GAME_ID", "TEAM_ID"], "left").withColumn(
-        "_game_pts", F.sum("PTS").over(game)
-    )
-    margin_ok = F.col("PLUS_MINUS") == F.lit(2) * F.col("PTS") - F.col("_game_pts")
+    rows = team_rows.join(player_pts, ["GAME_ID", "TEAM_ID"], "left")
+    gap = F.col("PLUS_MINUS") - F.lit(2) * F.col("PTS")
     players_ok = F.coalesce(F.col("_player_pts"), F.lit(0)) == F.col("PTS")
     per_game = rows.groupBy("GAME_ID").agg(
         F.count(F.lit(1)).alias("team_rows"),
@@ -88,14 +99,22 @@ def game_integrity(team_rows: DataFrame, player_rows: DataFrame) -> DataFrame:
         F.sum((F.col("WL") == "L").cast("int")).alias("_l"),
         F.max(F.when(F.col("WL") == "W", F.col("PTS"))).alias("_w_pts"),
         F.max(F.when(F.col("WL") == "L", F.col("PTS"))).alias("_l_pts"),
-        F.bool_and(F.coalesce(margin_ok, F.lit(False))).alias("_margin_ok"),
+        F.min(gap).alias("_gap_lo"),
+        F.max(gap).alias("_gap_hi"),
+        F.count(gap).alias("_gap_n"),
+        F.sum("PTS").alias("_pts"),
         F.bool_and(players_ok).alias("_players_ok"),
     )
+    margin_ok = (
+        (F.col("_gap_n") == F.col("team_rows"))
+        & (F.col("_gap_lo") == -F.col("_pts"))
+        & (F.col("_gap_hi") == -F.col("_pts"))
+    )
     status = (
         F.when((F.col("team_rows") != 2) | (F.col("_teams") != 2), "team_rows")
         .when((F.col("_w") != 1) | (F.col("_l") != 1), "result")
         .when(~(F.col("_w_pts") > F.col("_l_pts")), "score")
-        .when(~F.col("_margin_ok"), "margin")
+        .when(~F.coalesce(margin_ok, F.lit(False)), "margin")
         .when(~F.col("_players_ok"), "players")
         .otherwise("ok")
     )
