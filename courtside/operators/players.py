@@ -216,3 +216,21 @@ def team_player_profile(merged: DataFrame) -> DataFrame:
             F.max("pie").alias("top_pie"),
         )
     )
+
+
+def playoff_impact(player_rows: DataFrame) -> DataFrame:
+    """Per player, team and season: games, points, per-game scoring and margin, share of team points.
+
+    Team points are the sum over all of the team-season's player rows; the per-player table
+    is small (one row per rostered player), so the team total is a window over it.
+    """
+    per_player = player_rows.groupBy("PLAYER_ID", "TEAM_ID", "SEASON").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("PTS").alias("points"),
+        F.avg("PTS").alias("points_per_game"),
+        F.avg("PLUS_MINUS").alias("plus_minus_per_game"),
+    )
+    team = Window.partitionBy("TEAM_ID", "SEASON")
+    return per_player.withColumn(
+        "points_share", F.try_divide(F.col("points").cast("double"), F.sum("points").over(team))
+    )

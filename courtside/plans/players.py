@@ -112,3 +112,8 @@ def team_player_profile(spark: SparkSession, root: str) -> DataFrame:
     profile = PL.team_player_profile(merge_player_stats(spark, root))
     outcome = playoff_modeling_table(spark, root).select("team_id", "season", S.STAGE)
     return profile.join(outcome, ["team_id", "season"], "left").withColumn(S.LABEL, deep_run(F.col(S.STAGE)))
+
+
+def player_playoff_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's playoff scoring, margin per game and share of the team's points per season."""
+    return PL.playoff_impact(current_player_game_logs(spark, root))

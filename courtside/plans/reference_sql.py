@@ -472,3 +472,9 @@ TEAM_PLAYER_PROFILE = (
     f"WHERE team_id IS NOT NULL GROUP BY ALL) p LEFT JOIN ({PLAYOFF_MODELING_TABLE}) o "
     "ON p.team_id = o.team_id AND p.season = o.season"
 )
+
+PLAYER_PLAYOFF_IMPACT = (
+    "SELECT *, points::DOUBLE / NULLIF(sum(points) OVER (PARTITION BY TEAM_ID, SEASON), 0) AS points_share FROM "
+    "(SELECT PLAYER_ID, TEAM_ID, SEASON, count(*) AS games, sum(PTS) AS points, avg(PTS) AS points_per_game, "
+    f"avg(PLUS_MINUS) AS plus_minus_per_game FROM ({CURRENT_PLAYER_GAME_LOGS}) GROUP BY ALL)"
+)
