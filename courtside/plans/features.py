@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from courtside import schema as S
 from courtside.functions import features as FX
-from courtside.functions.stats import correlation_long
+from courtside.functions.stats import correlation_long, wide_correlation
 from courtside.operators import columns as C
+from courtside.session import new_run_dir
 from courtside.sources.ingest import current_team_extracts as pick_current_teams
 from courtside.sources.ingest import ingest_team_stats
 from courtside.sources.tables import read_table
@@ -175,9 +176,22 @@ def class_balance_by_season(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Rounded pairwise correlation of team_id and the nine metrics over the playoff modeling table."""
-    return correlation_long(playoff_modeling_table(spark, root), ["team_id", *S.METRICS])
+def correlation_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rounded pairwise correlation of team_id and the nine metrics over the playoff modeling table.
+
+    The matrix is written with a row label column (one column per feature) under ``out_dir``
+    (a fresh run folder by default); the long form (feature_a, feature_b, corr) is returned.
+    """
+    columns = ["team_id", *S.METRICS]
+    path = f"{out_dir or new_run_dir(spark, 'correlation_matrix')}/correlation"
+    wide_correlation(correlation_long(playoff_modeling_table(spark, root), columns), columns).write.mode(
+        "overwrite"
+    ).parquet(path)
+    wide = spark.read.parquet(path)
+    return wide.select(
+        F.col("feature").alias("feature_a"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("feature_b"), F.col(c).alias("corr")) for c in columns])),
+    )
 
 
 def correlation_by_season(spark: SparkSession, root: str) -> DataFrame:

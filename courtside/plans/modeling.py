@@ -181,9 +181,24 @@ def forecast_report(ranked: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def predict_latest_season(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked deep-run probabilities of the latest real season's complete playoff teams."""
+def write_reports(ranked: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the forecast's reports (top 4, actual deep runs, holdout ROC-AUC); returns their paths."""
+    paths = {}
+    for name, report in forecast_report(ranked).items():
+        paths[name] = f"{out_dir}/{name}"
+        report.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def predict_latest_season(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ranked deep-run probabilities of the latest real season's complete playoff teams.
+
+    The ranking is checkpointed once, and its reports (top 4, actual deep runs, ROC-AUC)
+    are written from those same rows under ``out_dir`` (a fresh run folder by default).
+    """
     ranked, _, _ = predict_latest(PF.labelled(spark, root))
+    ranked = stable(ranked)
+    write_reports(ranked, out_dir or new_run_dir(spark, "predict_latest_season"))
     return ranked
 
 

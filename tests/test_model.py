@@ -81,3 +81,13 @@ def test_regular_season_forecast_scores_latest_season(spark, sf001):
     rows = out.collect()
     assert rows and all(0.0 <= r.predicted_probability <= 1.0 for r in rows)
     assert out.agg(F.countDistinct("team_id")).first()[0] == len(rows)
+
+
+def test_forecast_reports_are_written(spark, sf001, tmp_path):
+    ranked = PM.predict_latest_season(spark, sf001, out_dir=str(tmp_path))
+    top = spark.read.parquet(str(tmp_path / "top_contenders")).collect()
+    deep = spark.read.parquet(str(tmp_path / "actual_deep_runs")).collect()
+    auc = spark.read.parquet(str(tmp_path / "roc_auc")).first()
+    assert sorted(r.position for r in top) == [1, 2, 3, 4]
+    assert {r.team_id for r in deep} == {r.team_id for r in ranked.where("actual = 1").collect()}
+    assert auc.positives == len(deep) and 0.0 <= auc.auc <= 1.0
