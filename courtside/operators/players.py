@@ -162,7 +162,8 @@ def restatements(landed: DataFrame, stats: Sequence[str] = GAME_COUNT_COLUMNS) -
 
 def late_arrivals(landed: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Rows, late rows (delay over ``late_after_days``) and the longest delay per league and season."""
-    delay = F.datediff(F.to_date(F.col(LOADED_AT)), F.to_date(F.col("GAME_DATE"), "yyyy-MM-dd"))
+    # A malformed game date gives no delay rather than failing the report.
+    delay = F.datediff(F.to_date(F.col(LOADED_AT)), F.try_to_date(F.col("GAME_DATE"), "yyyy-MM-dd"))
     return (
         landed.withColumn("_delay", delay)
         .groupBy("LEAGUE_ID", "SEASON")

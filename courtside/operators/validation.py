@@ -30,8 +30,8 @@ def _gt(a: str, b: str) -> Column:
 
 def season_is_valid(season: Column) -> Column:
     """'YYYY-YY' whose second part is the next year mod 100."""
-    start = F.substring(season, 1, 4).cast("int")
-    end = F.substring(season, 6, 2).cast("int")
+    start = F.substring(season, 1, 4).try_cast("int")
+    end = F.substring(season, 6, 2).try_cast("int")
     return season.rlike(r"^[0-9]{4}-[0-9]{2}$") & (end == (start + 1) % 100)
 
 

@@ -322,7 +322,7 @@ RESTATEMENT_LOG = (
 )
 LATE_ARRIVAL_REPORT = (
     "SELECT LEAGUE_ID, SEASON, count(*) AS rows, sum(CASE WHEN d > 1 THEN 1 ELSE 0 END) AS late_rows, "
-    "max(d)::INT AS max_delay_days FROM (SELECT *, date_diff('day', CAST(GAME_DATE AS DATE), CAST(LOADED_AT AS DATE)) AS d "
+    "max(d)::INT AS max_delay_days FROM (SELECT *, date_diff('day', TRY_CAST(GAME_DATE AS DATE), CAST(LOADED_AT AS DATE)) AS d "
     "FROM player_game_logs) GROUP BY ALL"
 )
 _NORMAL = "lower(trim(regexp_replace(nfc_normalize(PLAYER_NAME), '\\s+', ' ', 'g')))"
@@ -347,7 +347,7 @@ EXTRACT_VALIDATION = (
     "AS status, reason FROM (SELECT *, CASE "
     "WHEN TEAM_ID IS NULL OR SEASON IS NULL OR SEASON_TYPE IS NULL OR PER_MODE IS NULL THEN 'null_key' "
     "WHEN NOT coalesce(regexp_full_match(SEASON, '[0-9]{4}-[0-9]{2}') AND "
-    "CAST(substr(SEASON, 6, 2) AS INT) = (CAST(substr(SEASON, 1, 4) AS INT) + 1) % 100, false) THEN 'bad_season' "
+    "TRY_CAST(substr(SEASON, 6, 2) AS INT) = (TRY_CAST(substr(SEASON, 1, 4) AS INT) + 1) % 100, false) THEN 'bad_season' "
     "WHEN NOT coalesce(SEASON_TYPE IN ('Playoffs', 'Regular Season') AND PER_MODE IN ('PerGame', 'Totals'), false) THEN 'bad_type' "
     "WHEN GP IS NULL OR W IS NULL OR L IS NULL OR GP < 0 OR W < 0 OR L < 0 OR W + L <> GP THEN 'bad_record' "
     f"WHEN {_gt('FGM', 'FGA')} OR {_gt('FG3M', 'FG3A')} OR {_gt('FTM', 'FTA')} OR {_gt('FG3M', 'FGM')} THEN 'bad_counts' "

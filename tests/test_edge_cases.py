@@ -296,3 +296,25 @@ def test_upsert_equals_latest_versions_and_replays_cleanly(spark, tmp_path, max_
     got = PD.read_upsert_target(spark, target, landed.schema)
     want = latest_versions(landed, TEAM_EXTRACT_KEY)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_malformed_seasons_and_dates_are_reported_not_raised(spark):
+    from courtside.operators.players import late_arrivals
+    from courtside.operators.validation import team_extract_rules, with_status
+
+    # Made-up malformed rows: seasons that are not YYYY-YY and an impossible game date.
+    teams = spark.createDataFrame(
+        [(1, "2015-xx", "Playoffs", "PerGame", 1, 1, 0, 1.0, 2.0, 1.0, 2.0, 1.0, 2.0),
+         (2, "abcd-16", "Playoffs", "PerGame", 1, 1, 0, 1.0, 2.0, 1.0, 2.0, 1.0, 2.0),
+         (3, "2015-16", "Playoffs", "PerGame", 2, 1, 0, 1.0, 2.0, 1.0, 2.0, 1.0, 2.0)],
+        "TEAM_ID long, SEASON string, SEASON_TYPE string, PER_MODE string, GP long, W long, L long, "
+        "FGM double, FGA double, FG3M double, FG3A double, FTM double, FTA double",
+    )
+    reasons = {r.TEAM_ID: r.reason for r in with_status(teams, team_extract_rules()).collect()}
+    assert reasons == {1: "bad_season", 2: "bad_season", 3: "bad_record"}
+    games = spark.createDataFrame(
+        [(1, "2016-02-30", "2016-03-01 00:00:00"), (1, "2016-03-01", "2016-03-05 00:00:00")],
+        "LEAGUE_ID long, GAME_DATE string, t string",
+    ).selectExpr("LEAGUE_ID", "GAME_DATE", "to_timestamp_ntz(t) AS LOADED_AT", "'2015-16' AS SEASON")
+    row = late_arrivals(games).first()
+    assert (row.rows, row.late_rows, row.max_delay_days) == (2, 1, 4)
