@@ -48,14 +48,22 @@ def run_stream(
     run_dir: str,
     derived: tuple[Derived, ...] = (),
     files_per_batch: int | None = None,
+    late_horizon: str | None = None,
 ) -> str:
     """Process everything landed under ``landing`` into ``<run_dir>/curated``; returns that path.
 
     Progress lives in ``<run_dir>/checkpoint``: running again resumes where the last run stopped.
+    ``late_horizon`` bounds the state by game date (see ``start_upsert``); by default it is unbounded.
     """
     target = f"{run_dir}/curated"
     query = start_upsert(
-        landed_stream(spark, landing, schema, files_per_batch), keys, target, f"{run_dir}/checkpoint", derived
+        landed_stream(spark, landing, schema, files_per_batch),
+        keys,
+        target,
+        f"{run_dir}/checkpoint",
+        derived,
+        event_date="GAME_DATE" if late_horizon else None,
+        late_horizon=late_horizon,
     )
     query.awaitTermination()
     return target

@@ -89,3 +89,17 @@ def test_older_landing_never_replaces_newer(spark, tmp_path):
     SG.run_stream(spark, str(landing), struct, ("GAME_ID", "PLAYER_ID"), run)
     rows = read_curated(spark, f"{run}/curated", struct, ("GAME_ID", "PLAYER_ID")).collect()
     assert [(r.PTS, str(r.LOADED_AT)) for r in rows] == [(10, "2025-05-02 08:00:00")]
+
+
+def test_bounded_state_with_a_wide_horizon_gives_the_same_table(spark, tmp_path, odd, player_landing):
+    _, files = player_landing
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for f in files:
+        os.rename(f, landing / os.path.basename(f))
+    schema = spark.read.parquet(str(landing / os.path.basename(files[0]))).schema
+    run = str(tmp_path / "run")
+    SG.run_stream(spark, str(landing), schema, S.PLAYER_GAME_KEY, run, files_per_batch=1, late_horizon="400 days")
+    curated = read_curated(spark, f"{run}/curated", schema, S.PLAYER_GAME_KEY)
+    expected = PG.current_player_game_logs(spark, odd)
+    assert normalise(curated.collect()) == normalise(expected.collect())
