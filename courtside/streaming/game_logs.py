@@ -9,7 +9,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from courtside import schema as S
 from courtside.session import new_run_dir
 from courtside.sources.tables import read_table, table_path
-from courtside.streaming.upsert import Derived, derived_dir, landed_stream, read_curated, read_derived, start_upsert
+from courtside.streaming.upsert import (
+    Derived,
+    derived_dir,
+    landed_stream,
+    read_curated,
+    read_derived,
+    start_upsert,
+    state_partitions_for,
+)
 
 TEAM_RECORDS = Derived(
     name="records",
@@ -64,6 +72,7 @@ def run_stream(
         derived,
         event_date="GAME_DATE" if late_horizon else None,
         late_horizon=late_horizon,
+        state_partitions=state_partitions_for(spark, landing),
     )
     query.awaitTermination()
     return target
