@@ -72,7 +72,7 @@ def run_stream(
         derived,
         event_date="GAME_DATE" if late_horizon else None,
         late_horizon=late_horizon,
-        state_partitions=state_partitions_for(spark, landing),
+        state_partitions=state_partitions_for(spark, landing, schema),
     )
     query.awaitTermination()
     return target
