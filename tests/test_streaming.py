@@ -103,3 +103,31 @@ def test_bounded_state_with_a_wide_horizon_gives_the_same_table(spark, tmp_path,
     curated = read_curated(spark, f"{run}/curated", schema, S.PLAYER_GAME_KEY)
     expected = PG.current_player_game_logs(spark, odd)
     assert normalise(curated.collect()) == normalise(expected.collect())
+
+
+def test_short_horizon_ignores_corrections_older_than_it(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def landed(game: str, date: str, pts: int, at: dt.datetime, name: str) -> None:
+        table = pa.table(
+            {"GAME_ID": [game], "PLAYER_ID": pa.array([1], pa.int64()), "GAME_DATE": [date],
+             "PTS": pa.array([pts], pa.int64()), S.LOADED_AT: pa.array([at], pa.timestamp("us"))}
+        )
+        pq.write_table(table, str(landing / name))
+
+    keys = ("GAME_ID", "PLAYER_ID")
+    run = str(tmp_path / "run")
+    landed("g1", "2025-05-01", 10, dt.datetime(2025, 5, 2), "a.parquet")
+    schema = spark.read.parquet(str(landing / "a.parquet")).schema
+    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
+    landed("g2", "2025-06-01", 20, dt.datetime(2025, 6, 2), "b.parquet")
+    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
+    landed("g1", "2025-05-01", 12, dt.datetime(2025, 6, 3), "c.parquet")
+    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
+    rows = {r.GAME_ID: r.PTS for r in read_curated(spark, f"{run}/curated", schema, keys).collect()}
+    assert rows == {"g1": 10, "g2": 20}
