@@ -34,4 +34,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
         before = state
-        links = written(_hook(_hook(links, up=True), up=False), "links")
+        links = written(_hook(written(_hook(links, up=True), "links"), up=False), "links")
