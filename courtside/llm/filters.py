@@ -29,6 +29,17 @@ def seen_again(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, probes: int
 ) -> Broadcast:
     """The second filter. ``keys_of`` yields 64-bit keys of a batch, each once per document; ``bits``: a power of two."""
+    return _filled(rows, keys_of, bits, probes, again=True)
+
+
+def seen(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, probes: int
+) -> Broadcast:
+    """A plain Bloom filter of all keys."""
+    return _filled(rows, keys_of, bits, probes, again=False)
+
+
+def _filled(rows: DataFrame, keys_of: Callable, bits: int, probes: int, again: bool) -> Broadcast:
 
     def send(batches):
         for batch in batches:
@@ -51,7 +62,7 @@ def seen_again(
                 twice[k][at[once[k][at]]] = True
                 twice[k][at[1:][at[1:] == at[:-1]]] = True
                 once[k][at] = True
-        for k, marks in twice.items():
+        for k, marks in (twice if again else once).items():
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["slice", "bits"])
 
     schema = "slice long, bits binary"
@@ -63,7 +74,7 @@ def seen_again(
 
 
 def maybe_repeated(filled: np.ndarray, keys: np.ndarray, bits: int, probes: int) -> np.ndarray:
-    """Whether each key may occur in more than one document; true for all that do."""
+    """Whether each key may be in a filter; true for all that are."""
     found = np.ones(len(keys), dtype=bool)
     for p in range(probes):
         at = _positions(keys, bits, p)
