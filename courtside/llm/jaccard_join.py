@@ -224,6 +224,18 @@ def _links_beside_centers(stars: DataFrame, groups: DataFrame, sets: DataFrame,
     return _compared(pairs, sets, percent).filter("near").select("a", "b")
 
 
+def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that are similar to another one: the least ``doc_id`` of each group stays, once.
+
+    Rows without a ``doc_id`` all stay.
+    """
+    groups = written(similar_groups(docs, n, percent).filter("doc_id is not null").select("doc_id", "component_id"), "similar-groups")
+    rows = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    again = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return similar_groups(spark.read.parquet(f"{root}/documents.parquet"), n=3, percent=90)

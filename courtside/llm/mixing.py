@@ -119,6 +119,11 @@ def mix_sources(
     return docs.join(chosen.alias("c"), same("d", "c")).select("d.*", "source_size", "target", "copies")
 
 
+def mixture(docs: DataFrame) -> DataFrame:
+    """The rows of the mix: every document as often as it is taken."""
+    return mix_sources(docs).withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, next to the size and target of its source."""
     mixed = mix_sources(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text"))

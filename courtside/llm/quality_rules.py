@@ -91,7 +91,6 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     return (n < min_words) | (100 * repeated > max_repeat_percent * n)
 
 
-
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the struct ``counts`` with the values of COUNTS."""
     return docs.withColumn("counts", counts_of(F.col(text)))
@@ -155,6 +154,12 @@ def verdicts(docs: DataFrame, width: float = 6.0, min_rows: int = 200) -> DataFr
     return docs.join(limits, same, "left").select("docs.*", kept.alias("kept"))
 
 
+def accepted(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep."""
+    counts = written(measured(docs), "quality-counts")
+    return verdicts(counts).filter("kept").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang", "source", "text")
