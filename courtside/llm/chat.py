@@ -66,9 +66,9 @@ def best_branches(turns: DataFrame, best: int) -> DataFrame:
     while not (left := state.filter("up is not null")).isEmpty():
         jumps.append(left.select("tree", "n", "up"))
         above = state.select("tree", F.col("n").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("length").alias("further"))
-        joined = state.join(above, ["tree", "up"], "left")
-        total, length = (F.col(a) + F.coalesce(b, F.lit(0)) for a, b in (("total", "more"), ("length", "further")))
-        state = written(joined.select("tree", "n", F.col("top").alias("up"), total.alias("total"), length.alias("length")), "chat-reach")
+        joined = left.join(above, ["tree", "up"])
+        further = joined.select("tree", "n", F.col("top").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("further")).alias("length"))
+        state = written(further.unionByName(state.filter("up is null")), "chat-reach")
     by_score = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), "n")
     ranked = state.join(leaves, ["tree", "n"]).withColumn("branch", F.row_number().over(by_score)).filter(F.col("branch") <= best)
     paths = ranked.select("tree", "branch", "n", F.col("length").alias("place"))
