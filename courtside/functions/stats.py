@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import stable
+
 
 def _finite(col_name: str) -> F.Column:
     c = F.col(col_name).cast("double")
@@ -110,7 +112,8 @@ def exact_auc(
     spark = df.sparkSession
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = _label_counts(df, label, score, by)
-    ranged = counts.repartitionByRange(n_blocks, *by, "_score").withColumn("_block", F.spark_partition_id())
+    # Both branches below must see the same blocks, so the ranges are drawn once.
+    ranged = stable(counts.repartitionByRange(n_blocks, *by, "_score").withColumn("_block", F.spark_partition_id()))
     block_totals = ranged.groupBy(*by, "_block").agg(F.sum("_neg").alias("_block_neg"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_totals.withColumn("_offset", F.coalesce(F.sum("_block_neg").over(earlier), F.lit(0)))
@@ -192,7 +195,8 @@ def global_positions(df: DataFrame, order: Sequence[F.Column], name: str = "posi
     """
     spark = df.sparkSession
     n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id())
+    # Both branches below must see the same blocks, so the ranges are drawn once.
+    ranged = stable(df.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id()))
     sizes = ranged.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_block", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

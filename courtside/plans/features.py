@@ -23,7 +23,7 @@ from courtside.sources.tables import read_table
 
 def cleaned_team_rows(spark: SparkSession, root: str, season_type: str, per_mode: str = S.PER_GAME) -> DataFrame:
     """Current team dashboards of one season type and mode, names cleaned, rank columns dropped."""
-    return C.clean_columns(ingest_team_stats(spark, root, S.SEASONS, per_mode, season_type))
+    return C.clean_columns(ingest_team_stats(spark, root, None, per_mode, season_type))
 
 
 def add_stage_and_metrics(df: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def drop_rank_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def playoff_stage(spark: SparkSession, root: str) -> DataFrame:
     """How far each current playoff team went, from its playoff wins."""
-    rows = ingest_team_stats(spark, root, S.SEASONS, S.PER_GAME, S.PLAYOFFS)
+    rows = ingest_team_stats(spark, root, None, S.PER_GAME, S.PLAYOFFS)
     return rows.select("TEAM_ID", "SEASON", "W", FX.playoff_stage(F.col("W")).alias(S.STAGE))
 
 

@@ -22,7 +22,7 @@ from courtside import schema as S
 from courtside.functions.stats import balanced_class_weights, binned_auc, exact_auc, global_positions, with_class_weights
 from courtside.operators import columns as C
 from courtside.plans import features as PF
-from courtside.session import new_run_dir
+from courtside.session import new_run_dir, stable
 
 WEIGHT = "weight"
 PROBABILITY = "probability"
@@ -97,17 +97,6 @@ def fit_forest(train: DataFrame, features: Sequence[str] = S.MODEL_FEATURES, **p
         rows.unpersist()
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise a small, often reused table in the shared checkpoint folder and cut its lineage.
-
-    Folds and reports read it many times; a reliable checkpoint survives a lost executor.
-    """
-    from courtside.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Positive-class probability for each row, carrying the ``keep`` columns through."""
     scored = model.transform(rows)

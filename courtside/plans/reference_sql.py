@@ -53,13 +53,13 @@ def _team_rows(season_type: str, per_mode: str = "PerGame") -> str:
     return f"(SELECT * FROM ({CURRENT_TEAM_EXTRACTS}) WHERE SEASON_TYPE = '{season_type}' AND PER_MODE = '{per_mode}')"
 
 
-INGEST_TEAM_STATS_DEFAULTS = f"SELECT * FROM {_team_rows('Playoffs')} WHERE SEASON IN ({_in(S.SEASONS)})"
+INGEST_TEAM_STATS_DEFAULTS = f"SELECT * FROM {_team_rows('Playoffs')}"
 INGEST_PLAYER_STATS_DEFAULTS = (
-    f"SELECT * FROM ({_CURRENT_PLAYER_BASE}) WHERE SEASON IN ({_in(S.SEASONS)}) "
-    "AND SEASON_TYPE = 'Playoffs' AND PER_MODE = 'PerGame'"
+    f"SELECT * FROM ({_CURRENT_PLAYER_BASE}) "
+    "WHERE SEASON_TYPE = 'Playoffs' AND PER_MODE = 'PerGame'"
 )
 INGEST_GAME_LOGS_DEFAULTS = (
-    f"SELECT * FROM ({CURRENT_PLAYER_GAME_LOGS}) WHERE SEASON IN ({_in(S.SEASONS)}) AND SEASON_TYPE = 'Playoffs'"
+    f"SELECT * FROM ({CURRENT_PLAYER_GAME_LOGS}) WHERE SEASON_TYPE = 'Playoffs'"
 )
 
 NORMALIZED_TEAM_EXTRACTS = f"SELECT {_lower(TEAM_EXTRACT_COLUMNS)} FROM team_season_extracts"

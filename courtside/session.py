@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -42,6 +42,16 @@ def build_session(
     )
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise a table in the shared checkpoint folder and cut its lineage.
+
+    Later steps then read the same rows, in the same partitions' numbering, however often they use them,
+    and a lost executor loses nothing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -57,6 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     app = sc.applicationId
     if app not in _LOCAL_ROOTS:
         local = tempfile.mkdtemp(prefix="courtside-ckpt-")

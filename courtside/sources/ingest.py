@@ -50,11 +50,11 @@ def current_team_game_logs(df: DataFrame) -> DataFrame:
 def ingest_team_stats(
     spark: SparkSession,
     root: str,
-    seasons: Sequence[str] = S.SEASONS,
+    seasons: Sequence[str] | None = None,
     per_mode: str = S.PER_GAME,
     season_type: str = S.PLAYOFFS,
 ) -> DataFrame:
-    """Current team dashboards of the listed seasons for one season type and mode."""
+    """Current team dashboards of the listed seasons (by default all) for one season type and mode."""
     raw = read_table(spark, root, S.TEAM_EXTRACTS)
     return current_team_extracts(select_rows(raw, seasons, SEASON_TYPE=season_type, PER_MODE=per_mode))
 
@@ -62,7 +62,7 @@ def ingest_team_stats(
 def ingest_player_stats(
     spark: SparkSession,
     root: str,
-    seasons: Sequence[str] = S.SEASONS,
+    seasons: Sequence[str] | None = None,
     per_mode: str = S.PER_GAME,
     season_type: str = S.PLAYOFFS,
     measure_type: str = "Base",
@@ -78,11 +78,11 @@ def ingest_player_stats(
 def ingest_game_logs(
     spark: SparkSession,
     root: str,
-    seasons: Sequence[str] = S.SEASONS,
+    seasons: Sequence[str] | None = None,
     player_or_team: str = "P",
     season_type: str = S.PLAYOFFS,
 ) -> DataFrame:
-    """Current game rows of players ('P') or teams ('T') for the listed seasons and season type."""
+    """Current game rows of players ('P') or teams ('T') for the listed seasons (by default all) and season type."""
     if player_or_team == "P":
         raw, key = read_table(spark, root, S.PLAYER_GAME_LOGS), S.PLAYER_GAME_KEY
     elif player_or_team == "T":

@@ -275,8 +275,7 @@ def test_global_positions_match_a_full_sort(spark, blocks):
     assert got == {r[0]: i + 1 for i, r in enumerate(want)}
 
 
-@pytest.mark.parametrize("max_steps", [1000, 3])
-def test_upsert_equals_latest_versions_and_replays_cleanly(spark, tmp_path, max_steps):
+def test_upsert_equals_latest_versions_and_replays_cleanly(spark, tmp_path):
     from courtside.plans import dashboards as PD
     from courtside.schema import TEAM_EXTRACT_KEY
 
@@ -291,11 +290,19 @@ def test_upsert_equals_latest_versions_and_replays_cleanly(spark, tmp_path, max_
     landed = spark.createDataFrame(rows, "TEAM_ID long, SEASON string, SEASON_TYPE string, PER_MODE string, GP long, t string")
     landed = landed.withColumn("LOADED_AT", F.to_timestamp_ntz("t")).drop("t")
     target = str(tmp_path / "target")
-    PD.merge_landings(spark, landed, target, max_steps=max_steps)
-    PD.merge_landings(spark, landed, target, max_steps=max_steps)
-    got = PD.read_upsert_target(spark, target, landed.schema)
-    want = latest_versions(landed, TEAM_EXTRACT_KEY)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+    def check(rows):
+        PD.merge_landings(spark, rows, target)
+        got = PD.read_upsert_target(spark, target, landed.schema)
+        want = latest_versions(rows, TEAM_EXTRACT_KEY)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+    day = F.to_date("LOADED_AT").cast("string")
+    check(landed.limit(0))
+    check(landed.where(day == "2025-04-20"))  # a single load time
+    check(landed.where(day != "2025-04-21"))  # new landings on an existing target
+    check(landed)  # one that arrives late, between two merged ones
+    check(landed)  # nothing new
 
 
 def test_malformed_seasons_and_dates_are_reported_not_raised(spark):
@@ -318,3 +325,44 @@ def test_malformed_seasons_and_dates_are_reported_not_raised(spark):
     ).selectExpr("LEAGUE_ID", "GAME_DATE", "to_timestamp_ntz(t) AS LOADED_AT", "'2015-16' AS SEASON")
     row = late_arrivals(games).first()
     assert (row.rows, row.late_rows, row.max_delay_days) == (2, 1, 4)
+
+
+def test_positions_and_auc_hold_when_blocks_are_sampled(spark):
+    from courtside.functions.stats import exact_auc, global_positions
+
+    n = 400_000
+    score = F.pmod(F.xxhash64("id"), F.lit(50_021)).cast("double")
+    df = spark.range(n).select("id", score.alias("score"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)).alias("x"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    df = df.withColumn("label", (F.col("x") == 0).cast("int")).repartition(16, "extra")
+    placed = global_positions(df, [F.col("score").desc(), F.col("id")], blocks=7).orderBy("position").select("position", "score", "id").toPandas()
+    assert (placed["position"] == range(1, n + 1)).all()
+    assert placed.sort_values(["score", "id"], ascending=[False, True]).index.is_monotonic_increasing
+    rows = df.select("score", "label").toPandas()
+    ranks, good = rows["score"].rank(), rows["label"] == 1
+    want = (ranks[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
+    for blocks in (1, 4, 7):
+        assert exact_auc(df, "label", "score", blocks=blocks).first()["auc"] == pytest.approx(want, abs=1e-12)
+
+
+def test_csv_keeps_spaces_breaks_and_marker_texts(spark, tmp_path):
+    from courtside.sources.csv import read_csv, write_csv
+
+    rows = [(1, " pad "), (2, 'a, "b"'), (3, "two\nlines"), (4, "NA"), (5, ""), (6, None)]
+    df = spark.createDataFrame(rows, "id int, text string")
+    write_csv(df, str(tmp_path / "t"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t"), df.schema, line_breaks=True).collect())) == rows
+    marked = read_csv(spark, str(tmp_path / "t"), df.schema, null_marker="NA", line_breaks=True)
+    assert marked.where("id = 4").first()["text"] is None
+
+
+def test_a_season_beyond_the_first_ten_is_seen(spark, data_dir, tmp_path):
+    from courtside.plans import features as PF
+    from courtside.schema import LEAGUES, TEAM_EXTRACTS
+
+    root = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{root}/{TEAM_EXTRACTS}.parquet")
+    later = rows.where("SEASON = '2024-25'").withColumn("SEASON", F.lit("2025-26"))
+    rows.unionByName(later).write.parquet(str(tmp_path / f"{TEAM_EXTRACTS}.parquet"))
+    spark.read.parquet(f"{root}/{LEAGUES}.parquet").write.parquet(str(tmp_path / f"{LEAGUES}.parquet"))
+    assert PF.latest_season_query(spark, str(tmp_path)).first()[0] == "2025-26"
+    assert PF.playoff_stage(spark, str(tmp_path)).where("season = '2025-26'").count() > 0
