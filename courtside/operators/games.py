@@ -29,8 +29,7 @@ def with_opponents(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS)
     Games without exactly two rows get null opponent values; ``distinct_teams_in_game`` is
     exact for two-row games (2 when the two TEAM_IDs differ).
     """
-    # A row without a game id can never be paired; dropping it first also makes both join
-    # branches the same plan, so the shuffle of the rows is computed once and reused.
+    # A row without a game id can never be paired.
     rows = team_rows.where(F.col("GAME_ID").isNotNull()).withColumn("_win", _win())
     values = sorted({*columns, "_win"})
     summary = rows.groupBy("GAME_ID").agg(
@@ -81,6 +80,33 @@ def series_results(team_rows: DataFrame) -> DataFrame:
     )
 
 
+def bracket_progress(standings: DataFrame, series: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Teams left after each round of every bracket, and whether that is as many as there should be.
+
+    A bracket is all seeded teams of a league, season and division. Only series between two of its teams
+    count. All but the last round must leave both conferences with the same number of teams.
+    """
+    bracket = ["LEAGUE_ID", "SEASON", "DIVISION_ID"]
+    teams = standings.where(F.col("PLAYOFF_SEED").isNotNull()).select(*bracket, "TEAM_ID", "CONFERENCE")
+    place = F.struct("LEAGUE_ID", "DIVISION_ID")
+    sides = [teams.select("SEASON", F.col("TEAM_ID").alias(f"team_{x}"), place.alias(f"_{x}")) for x in "ab"]
+    inside = series.select("SEASON", "team_a", "team_b", "winner").join(sides[0], ["SEASON", "team_a"]).join(sides[1], ["SEASON", "team_b"])
+    won = inside.where(F.col("_a") == F.col("_b")).groupBy("SEASON", F.col("winner").alias("TEAM_ID")).agg(F.count("*").alias("_won"))
+    rounds = F.explode(F.sequence(F.lit(0), F.round(F.log2("PLAYOFF_TEAMS")).cast("int"))).alias("round")
+    rows = teams.join(won, ["SEASON", "TEAM_ID"], "left").join(leagues.select("LEAGUE_ID", "PLAYOFF_TEAMS"), "LEAGUE_ID")
+    left = F.coalesce("_won", F.lit(0)) >= F.col("round")
+    progress = rows.select("*", rounds).groupBy(*bracket, "round", "PLAYOFF_TEAMS").agg(
+        F.count_if(left).alias("teams_left"),
+        F.count_if(left & (F.col("CONFERENCE") == "North")).alias("north_left"),
+        F.count_if(left & (F.col("CONFERENCE") == "South")).alias("south_left"),
+    )
+    expected = F.round(F.col("PLAYOFF_TEAMS") / F.pow(F.lit(2), "round")).cast("long")
+    balanced = (expected == 1) | (F.col("north_left") == F.col("south_left"))
+    progress = progress.withColumn("expected_teams", expected).withColumn("round_ok", (F.col("teams_left") == expected) & balanced)
+    complete = F.min("round_ok").over(Window.partitionBy(*bracket))
+    return progress.select(*bracket, "round", "expected_teams", "teams_left", "north_left", "south_left", "round_ok", complete.alias("bracket_complete"))
+
+
 def game_integrity(team_rows: DataFrame, player_rows: DataFrame) -> DataFrame:
     """Per GAME_ID: team_rows and the first failing check (team_rows, result, score, margin, players) or 'ok'.
 

@@ -41,13 +41,6 @@ def unmatched_left(box: DataFrame, advanced: DataFrame, keys: Sequence[str] = ME
     return box.join(right, _null_safe_on(box, right, keys, "__r"), "left_anti")
 
 
-def normal_name_py(name: str | None) -> str | None:
-    """NFC form, trimmed, inner white space runs made one space, case-folded."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", name).split()).casefold()
-
-
 def normal_name_udf():
     """Arrow-batched name normal form (Spark has no Unicode normalisation built in).
 

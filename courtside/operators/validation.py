@@ -78,8 +78,7 @@ def player_game_rules() -> list[tuple[str, Column]]:
 def split_and_write(checked: DataFrame, clean_path: str, quarantine_path: str, fmt: str = "parquet") -> None:
     """Write passing rows to the clean table and failing rows, with their reason, to the quarantine table.
 
-    The checked rows are written once to the quarantine-or-clean layout by status, so the
-    input is scanned a single time.
+    Each table is written by a pass of its own over the input.
     """
     checked.where(F.col("status") == "ok").drop("status", "reason").write.mode("overwrite").format(fmt).save(clean_path)
     checked.where(F.col("status") != "ok").write.mode("overwrite").format(fmt).save(quarantine_path)

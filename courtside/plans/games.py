@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside import schema as S
 from courtside.operators import games as G
+from courtside.operators.versions import latest_versions
 from courtside.sources import ingest
 from courtside.sources.tables import read_table
 
@@ -25,6 +26,12 @@ def series_results(spark: SparkSession, root: str) -> DataFrame:
     return G.series_results(current_team_game_logs(spark, root))
 
 
+def bracket_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Teams remaining after each playoff round of every bracket, to check that each is complete."""
+    standings = latest_versions(read_table(spark, root, S.STANDINGS), S.STANDINGS_KEY)
+    return G.bracket_progress(standings, series_results(spark, root), read_table(spark, root, S.LEAGUES))
+
+
 def game_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Per game: two teams, one winner, consistent scores and margins, player points adding up."""
     return G.game_integrity(current_team_game_logs(spark, root), current_player_game_logs(spark, root))

@@ -13,8 +13,9 @@ PLAYER_BASE_EXTRACTS = "player_base_extracts"
 PLAYER_ADVANCED_EXTRACTS = "player_advanced_extracts"
 PLAYER_GAME_LOGS = "player_game_logs"
 TEAM_GAME_LOGS = "team_game_logs"
+STANDINGS = "standings_extracts"
 
-# The ten seasons the project covers, in order.
+# The seasons that the collect stage loads unless told otherwise, in order.
 SEASONS = (
     "2015-16", "2016-17", "2017-18", "2018-19", "2019-20",
     "2020-21", "2021-22", "2022-23", "2023-24", "2024-25",
@@ -32,6 +33,7 @@ TEAM_EXTRACT_KEY = ("TEAM_ID", "SEASON", "SEASON_TYPE", "PER_MODE")
 PLAYER_EXTRACT_KEY = ("PLAYER_ID", "TEAM_ID", "SEASON", "SEASON_TYPE", "PER_MODE")
 PLAYER_GAME_KEY = ("GAME_ID", "PLAYER_ID")
 TEAM_GAME_KEY = ("GAME_ID", "TEAM_ID")
+STANDINGS_KEY = ("TEAM_ID", "SEASON")
 
 # Statistic columns of a team dashboard row, GP through PLUS_MINUS.
 TEAM_STAT_COLUMNS = (

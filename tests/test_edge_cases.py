@@ -366,3 +366,17 @@ def test_a_season_beyond_the_first_ten_is_seen(spark, data_dir, tmp_path):
     spark.read.parquet(f"{root}/{LEAGUES}.parquet").write.parquet(str(tmp_path / f"{LEAGUES}.parquet"))
     assert PF.latest_season_query(spark, str(tmp_path)).first()[0] == "2025-26"
     assert PF.playoff_stage(spark, str(tmp_path)).where("season = '2025-26'").count() > 0
+
+
+def test_bracket_of_four_teams(spark):
+    from courtside.operators.games import bracket_progress
+
+    standings = [(9, "2024-25", 1, t, c, 1) for t, c in ((1, "North"), (2, "North"), (3, "South"), (4, "South"))] + [(9, "2024-25", 1, 5, None, None)]
+    df = spark.createDataFrame(standings, "LEAGUE_ID long, SEASON string, DIVISION_ID long, TEAM_ID long, CONFERENCE string, PLAYOFF_SEED long")
+    leagues = spark.createDataFrame([(9, 4)], "LEAGUE_ID long, PLAYOFF_TEAMS long")
+    series = [("2024-25", 1, 2, 1), ("2024-25", 3, 4, 4), ("2024-25", 1, 4, 4), ("2024-25", 4, 5, 4)]
+    for played, left in ((series, [4, 2, 1]), (series[:2], [4, 2, 0])):
+        won = spark.createDataFrame(played, "SEASON string, team_a long, team_b long, winner long")
+        rows = bracket_progress(df, won, leagues).orderBy("round").collect()
+        assert [r["teams_left"] for r in rows] == left and [r["expected_teams"] for r in rows] == [4, 2, 1]
+        assert {r["bracket_complete"] for r in rows} == {left[-1] == 1}
