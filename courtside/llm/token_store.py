@@ -53,10 +53,22 @@ class Encoder:
         self.tokenizer, self.keep, self.known = Tokenizer.from_file(file), keep, {}
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.blank = re.compile(f"[{_WS}]")
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of many words from one call: line breaks keep them apart, and no word holds one."""
+        ids = np.frombuffer(self._ids(["\n".join(words)])[0], dtype=self.dtype)
+        breaks = np.flatnonzero(ids == self.line_break)
+        if len(breaks) != max(len(words) - 1, 0):
+            return self._ids(words)
+        packed, width = ids.tobytes(), self.dtype.itemsize
+        starts, ends = [0, *((breaks + 1) * width).tolist()], [*(breaks * width).tolist(), len(packed)]
+        return [packed[a:b] for a, b in zip(starts, ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text, the same as from one call of the tokenizer for each."""
         plain = [not any(s in text for s in self.special) for text in texts]
@@ -64,7 +76,10 @@ class Encoder:
         new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > self.keep:
             self.known, new = {}, list(set().union(*split))
-        self.known.update(zip(new, self._ids(new)))
+        words = [x for x in new if not self.blank.match(x[-1])]
+        self.known.update(zip(words, self._word_ids(words)))
+        spaces = [x for x in new if self.blank.match(x[-1])]
+        self.known.update(zip(spaces, self._ids(spaces)))
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for k in (k for k, own in enumerate(plain) if not own):
             out[k] = self._ids([texts[k]])[0]
