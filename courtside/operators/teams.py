@@ -20,10 +20,7 @@ def team_rebrands(rows: DataFrame) -> DataFrame:
 
 
 def league_season_summary(current: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Per league and season with regular-season rows: teams, playoff teams, scoring and three-point share.
-
-    ``leagues`` is the fixed league table (ten rows), so it is broadcast.
-    """
+    """Per league and season with regular-season rows: teams, playoff teams, scoring and three-point share."""
     per_game = current.where(F.col("PER_MODE") == S.PER_GAME)
     reg = F.col("SEASON_TYPE") == S.REGULAR_SEASON
     played = reg & (F.col("GP") > 0)
@@ -34,7 +31,7 @@ def league_season_summary(current: DataFrame, leagues: DataFrame) -> DataFrame:
         F.avg(F.when(played, F.col("PTS"))).alias("avg_pts"),
         F.avg(F.when(rate_ok, F.col("FG3A") / F.col("FGA"))).alias("three_point_rate"),
     ).where(F.col("teams") > 0)
-    names = F.broadcast(leagues.select("LEAGUE_ID", "LEAGUE_NAME"))
+    names = leagues.select("LEAGUE_ID", "LEAGUE_NAME")
     return summary.join(names, "LEAGUE_ID", "left").select(
         "LEAGUE_ID", "SEASON", "LEAGUE_NAME", "teams", "playoff_teams", "avg_pts", "three_point_rate"
     )
@@ -120,9 +117,7 @@ def stage_consistency(playoff_table: DataFrame, series: DataFrame, dashboards: D
         F.col("winner").alias("team_id"), F.col("SEASON").alias("season")
     ).agg(F.count(F.lit(1)).alias("series_won"))
     league_of = dashboards.select(F.col("TEAM_ID").alias("team_id"), F.col("SEASON").alias("season"), "LEAGUE_ID")
-    brackets = F.broadcast(
-        leagues.select("LEAGUE_ID", F.round(F.log2(F.col("PLAYOFF_TEAMS"))).cast("int").alias("bracket_rounds"))
-    )
+    brackets = leagues.select("LEAGUE_ID", F.round(F.log2(F.col("PLAYOFF_TEAMS"))).cast("int").alias("bracket_rounds"))
     rows = (
         playoff_table.select("team_id", "season", "w", S.STAGE)
         .join(won, ["team_id", "season"], "left")

@@ -66,9 +66,12 @@ def augment_training(playoff: DataFrame, regular: DataFrame) -> DataFrame:
     return C.union_by_name([playoff, latest_reg.select(*playoff.columns)])
 
 
-def labelled_rows(playoff: DataFrame, regular: DataFrame) -> DataFrame:
-    """augment_training, then drop incomplete rows, then the deep-run label: the model's input."""
-    return deep_run_flags(C.drop_incomplete(augment_training(playoff, regular)))
+def labelled_rows(playoff: DataFrame, regular: DataFrame | None) -> DataFrame:
+    """augment_training, then drop incomplete rows, then the deep-run label: the model's input.
+
+    Without ``regular``, the model learns from playoff rows only.
+    """
+    return deep_run_flags(C.drop_incomplete(playoff if regular is None else augment_training(playoff, regular)))
 
 
 # ---------------------------------------------------------------- queries over the landed tables

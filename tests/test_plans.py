@@ -49,7 +49,8 @@ def test_written_datasets_prune_season_partitions(spark, data_dir, tmp_path):
 def test_ranking_has_no_single_partition_window(spark, sf001):
     ranked = PM.rank_scores(PM.scored_test_rows(spark, sf001), "score")
     lines = plan_of(ranked).splitlines()
-    assert any("rangepartitioning" in line for line in lines)
+    # Rows are ranked inside blocks, which were cut from their order and written before.
+    assert any("row_number()" in line and "[_block#" in line for line in lines)
     # The only exchange into one partition carries the per-block row counts, one row per block.
     for i, line in enumerate(lines):
         if line.startswith("Arguments: SinglePartition"):
