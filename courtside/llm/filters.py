@@ -21,7 +21,7 @@ from courtside.llm.words import mix
 SLICE_BITS = 1 << 23
 
 
-def _positions(keys: np.ndarray, bits: int, probe: int) -> np.ndarray:
+def positions(keys: np.ndarray, bits: int, probe: int) -> np.ndarray:
     return mix(keys + np.uint64(0x632BE59BD9B4E019 * (probe + 1) % 2**64)) & np.uint64(bits - 1)
 
 
@@ -44,7 +44,7 @@ def _filled(rows: DataFrame, keys_of: Callable, bits: int, probes: int, again: b
     def send(batches):
         for batch in batches:
             for keys in keys_of(batch):
-                at = np.sort(np.concatenate([_positions(keys, bits, p) for p in range(probes)]))
+                at = np.sort(np.concatenate([positions(keys, bits, p) for p in range(probes)]))
                 owner = (at // np.uint64(SLICE_BITS)).astype(np.int64)
                 slices, first = np.unique(owner, return_index=True)
                 inside = (at % np.uint64(SLICE_BITS)).astype(np.uint32)
@@ -77,6 +77,6 @@ def maybe_repeated(filled: np.ndarray, keys: np.ndarray, bits: int, probes: int)
     """Whether each key may be in a filter; true for all that are."""
     found = np.ones(len(keys), dtype=bool)
     for p in range(probes):
-        at = _positions(keys, bits, p)
+        at = positions(keys, bits, p)
         found &= (filled[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
     return found

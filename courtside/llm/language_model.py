@@ -2,8 +2,9 @@
 
 A count is rounded to a level, and the filter holds its n-gram once for each level up to that one. The
 level of an n-gram is found again by probing level after level until one is missing. The filter
-has a fixed size whatever the corpus, and is broadcast. A corpus too large for it makes rare n-grams
-look known, so ``filter_bits`` should grow with the number of distinct ones.
+is sized from the levels to store, so that a missing one is taken for present with a probability of
+``FALSE_RATE`` at most, whatever the corpus. Up to ``filter_bits`` it is broadcast. A larger one is split by
+key: each task fills one part and looks up what the texts ask of it.
 
 A word's probability mixes what follows the word before it (pairs seen twice or more, with absolute discounting) with how
 frequent it is at all. How much of each to take is stored for each word as a level too.
@@ -17,6 +18,7 @@ from, each time. An empty table gives an empty result, and further columns are i
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -24,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.filters import maybe_repeated, seen
+from courtside.llm.filters import SLICE_BITS, maybe_repeated, positions, seen
 from courtside.llm.tables import written
 from courtside.llm.words import Texts, mix, pieces
 
 END = np.uint64(0x5D1E0F4C3B2A6978)
-DISCOUNT, STEPS, PROBES = 0.75, 32, 3
+DISCOUNT, STEPS, PROBES, FALSE_RATE = 0.75, 32, 3, 0.02
+#: The size of one part of a split filter.
+PART_BITS = 1 << 26
 WORD, PAIR, REPEATS = (np.uint64(x) for x in (0x1F83D9AB, 0x9B05688C, 0x510E527F))
 
 _lows = [1]
@@ -51,8 +55,12 @@ def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, mix(before * np.uint64(0xD6E8FEB86659FD93) + words)
 
 
+def _up(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    return keys + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _at_level(keys: np.ndarray, kind: np.uint64, level: int | np.ndarray) -> np.ndarray:
-    return mix(keys ^ kind) + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return _up(mix(keys ^ kind), level)
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
@@ -93,6 +101,22 @@ def model_entries(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, picked)
 
 
+def bits_needed(stored: int) -> int:
+    """The least size of a filter for so many levels that keeps to FALSE_RATE."""
+    return math.ceil(-PROBES * stored / math.log1p(-(FALSE_RATE ** (1 / PROBES))))
+
+
+def _levels(filled: np.ndarray, bits: int, keys: np.ndarray, most: int) -> np.ndarray:
+    """The level of each key (given at level 0): the last one before the first that is missing."""
+    level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
+    for k in range(1, most + 1):
+        left = left[maybe_repeated(filled, _up(keys[left], k), bits, PROBES)]
+        if not len(left):
+            break
+        level[left] = k
+    return level
+
+
 class Model:
     """Probabilities of tokens from the filter."""
 
@@ -100,15 +124,8 @@ class Model:
         self.filled, self.bits, self.total = filled, bits, total
 
     def levels(self, keys: np.ndarray, kind: np.uint64, most: int = len(LOWS) - 1) -> np.ndarray:
-        """The level of each key: the last one before the first that is missing."""
         distinct, back = np.unique(keys, return_inverse=True)
-        level, left = np.zeros(len(distinct), dtype=np.int64), np.arange(len(distinct))
-        for k in range(1, most + 1):
-            left = left[maybe_repeated(self.filled, _at_level(distinct[left], kind, k), self.bits, PROBES)]
-            if not len(left):
-                break
-            level[left] = k
-        return level[back]
+        return _levels(self.filled, self.bits, _at_level(distinct, kind, 0), most)[back]
 
     def log10(self, words: np.ndarray) -> np.ndarray:
         before, pairs = _pairs(words)
@@ -126,12 +143,107 @@ def _entry_keys(batch: pa.RecordBatch):
     yield _at_level(np.repeat(gram.view(np.uint64), level), np.repeat(kind.view(np.uint64), level), place)
 
 
-def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 28, head: int = 1 << 19) -> DataFrame:
+class Answers(Model):
+    """Probabilities of tokens from levels that were looked up for ``asked`` keys."""
+
+    def __init__(self, asked: np.ndarray, found: np.ndarray, total: float):
+        self.asked, self.found, self.total = asked, found, total
+
+    def levels(self, keys: np.ndarray, kind: np.uint64, most: int = len(LOWS) - 1) -> np.ndarray:
+        return np.minimum(self.found[np.searchsorted(self.asked, _at_level(keys, kind, 0))], most).astype(np.int64)
+
+
+def _asked(words: np.ndarray) -> np.ndarray:
+    """All keys that the probabilities of these tokens need, in order."""
+    before, pairs = _pairs(words)
+    single = np.unique(np.concatenate([before, words]))
+    return np.unique(np.concatenate([_at_level(x, kind, 0) for x, kind in ((single, WORD), (single, REPEATS), (pairs, PAIR))]))
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that own some ordered keys, and the first key of each. Parts are ranges of keys."""
+    return np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+
+
+def split_scores(docs: DataFrame, entries: DataFrame, parts: int, bits: int, total: float) -> DataFrame:
+    """``row`` and ``score`` by a filter in ``parts`` of ``bits`` each, none of which leaves its task."""
+
+    def hashed(batches):
+        for batch in batches:
+            for low, high, part in pieces(batch.column(1)):
+                own, sizes = tokens(part)
+                rows = batch.column(0).slice(low, high - low)
+                yield pa.RecordBatch.from_pylist([{"piece": rows[0].as_py(), "rows": rows.to_pylist(), "sizes": sizes.tolist(), "data": own.tobytes()}])
+
+    def packed(keys, data, piece):
+        owners, first = _dealt(keys, parts)
+        cut = [x.tobytes() for x in np.split(data, first[1:])] if len(owners) else []
+        return pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), pa.array([piece] * len(owners), pa.string()), pa.array(cut, pa.binary())], ["part", "piece", "data"])
+
+    def store(batches):
+        for batch in batches:
+            gram, kind, level = (x.to_numpy() for x in batch.columns)
+            keys = _at_level(gram.view(np.uint64), kind.view(np.uint64), 0)
+            order = np.argsort(keys)
+            yield packed(keys[order], np.rec.fromarrays([keys[order], level[order]]), None)
+
+    def ask(batches):
+        for batch in batches:
+            for piece, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                keys = _asked(np.frombuffer(data.as_buffer(), dtype=np.uint64))
+                yield packed(keys, keys, piece)
+
+    def answer(batches):
+        part, marks, filled = None, None, None
+        for batch in batches:
+            for owner, piece, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if owner != part:
+                    part, marks, filled = owner, np.zeros(max(bits, 8), dtype=bool), None
+                if piece is None:
+                    keys, level = np.frombuffer(data.as_buffer(), dtype=np.int64).reshape(-1, 2).T
+                    place = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1
+                    stored = _up(np.repeat(keys.view(np.uint64), level), place)
+                    for probe in range(PROBES):
+                        marks[positions(stored, bits, probe)] = True
+                    continue
+                filled = np.packbits(marks) if filled is None else filled
+                level = _levels(filled, bits, np.frombuffer(data.as_buffer(), dtype=np.uint64), len(LOWS) - 1)
+                yield pa.RecordBatch.from_pylist([{"piece": piece, "part": owner, "data": level.astype(np.uint8).tobytes()}])
+
+    def score(batches):
+        def scores(text, found):
+            own = np.frombuffer(text["data"], dtype=np.uint64)
+            model = Answers(_asked(own), np.frombuffer(b"".join(found), dtype=np.uint8), total)
+            sums = np.concatenate([[0], np.cumsum(model.log10(own))])[np.concatenate([[0], np.cumsum(text["sizes"])])]
+            return pa.RecordBatch.from_arrays([pa.array(text["rows"]), pa.array(np.diff(sums))], ["row", "score"])
+
+        text, found = None, []
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                if row["part"] >= 0:
+                    found.append(row["data"])
+                    continue
+                if text:
+                    yield scores(text, found)
+                text, found = row, []
+        if text:
+            yield scores(text, found)
+
+    texts = written(docs.select("row", "text").mapInArrow(hashed, "piece string, rows array<string>, sizes array<long>, data binary"), "hashed-texts")
+    schema = "part long, piece string, data binary"
+    both = entries.mapInArrow(store, schema).unionByName(texts.select("piece", "data").mapInArrow(ask, schema))
+    answers = both.repartition("part").sortWithinPartitions("part", F.col("piece").asc_nulls_first()).mapInArrow(answer, "piece string, part long, data binary")
+    back = texts.withColumn("part", F.lit(-1).cast("long")).unionByName(answers, allowMissingColumns=True)
+    return back.repartition("piece").sortWithinPartitions("piece", "part").mapInArrow(score, "row string, score double")
+
+
+def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head: int = 1 << 19) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
-    ``learn``: which rows to learn from. ``filter_bits``: a power of two, 32 MB by default.
+    ``learn``: which rows to learn from. ``filter_bits``: the largest filter to broadcast, a power of two, 128 MB by default.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(~learn, F.lit(True)).alias("held_out"))
+    docs = docs.select("doc_id", "text", F.coalesce(~learn, F.lit(True)).alias("held_out"), F.expr("uuid()").alias("row"))
     counts = written(ngram_counts(docs.filter(~F.col("held_out"))), "ngram-counts")
     words = counts.filter("before is null")
     levels = words.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.sum("value").alias("value")).collect()
@@ -144,12 +256,18 @@ def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 28, head
         least = row["level"]
     top = words.filter(F.col("level") >= least).select("gram", "n").sort("gram").toArrow()
     known = docs.sparkSession.sparkContext.broadcast(tuple(x.to_numpy() for x in top.columns))
-    filled = seen(model_entries(counts), _entry_keys, filter_bits, PROBES)
     size, smooth = total + 0.1 * (distinct + 1), values + 0.1 * (distinct + 1)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"]
+    stored = counts.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0] + distinct * (STEPS - 1)
+    needed = bits_needed(stored)
+    bits = max(1 << (needed - 1).bit_length(), min(SLICE_BITS, filter_bits)) if needed else SLICE_BITS
+    split = bits > filter_bits
+    if split:
+        docs = written(docs, "numbered-texts")
+    filled = None if split else seen(model_entries(counts), _entry_keys, bits, PROBES)
+    names = ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rest"]
 
     def score(batches):
-        model, (grams, n) = Model(filled.value, filter_bits, smooth), known.value
+        model, (grams, n) = None if split else Model(filled.value, bits, smooth), known.value
         for batch in batches:
             for low, high, part in pieces(batch.column(1)):
                 own, sizes = tokens(part)
@@ -161,15 +279,19 @@ def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 28, head
                 base = np.zeros(len(own))
                 base[found] = np.log10((n[at[found]] + 0.1) / size)
                 rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums(~found))]).astype(np.int32)), pa.array(own_keys[~found]))
-                values = [pa.array(x) for x in (sizes, sums(found.astype(np.int64)), sums(base), sums(model.log10(own)))]
-                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(low, high - low) for k in (0, 2)), *values, rest], names)
+                scores = sums(model.log10(own)) if model else np.zeros(len(sizes))
+                values = [pa.array(x) for x in (sizes, sums(found.astype(np.int64)), sums(base), scores)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(low, high - low) for k in (0, 2, 3)), *values, rest], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rest array<long>")
-    scored = written(scored.withColumn("row", F.expr("uuid()")), "scores")
+    scored = docs.mapInArrow(score, f"doc_id {id_type}, held_out boolean, row string, n_tokens long, n_known long, base_score double, score double, rest array<long>")
+    scored = written(scored, "scores")
     others = scored.select("row", F.explode("rest").alias("gram")).join(words.select("gram", "n"), "gram", "left")
     seldom = F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / size))
     others = others.groupBy("row").agg(F.count("n").alias("more"), seldom.alias("further"))
+    if split:
+        part_bits = min(PART_BITS, filter_bits)
+        scored = scored.drop("score").join(split_scores(docs, model_entries(counts), -(-needed // part_bits), part_bits, smooth), "row")
     joined = scored.join(others, "row", "left")
     return joined.select(
         "doc_id",

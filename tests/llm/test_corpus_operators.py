@@ -151,6 +151,13 @@ def test_language_model_probabilities_add_up_to_one_at_most(spark):
         assert 0.3 < sum(10**x for x in ends) <= 1.001
 
 
+def test_language_model_filter_grows_with_the_corpus(spark):
+    df = spark.createDataFrame(rows_of([prose(k, 200) for k in range(40)]), SCHEMA).repartition(3)
+    scores = lambda bits: {r["doc_id"]: r["score"] for r in language_model.score_texts(df, F.col("doc_id") % 4 != 0, filter_bits=bits).collect()}
+    whole, split = scores(1 << 23), scores(1 << 12)
+    assert whole.keys() == split.keys() and all(abs(split[k] / whole[k] - 1) < 0.05 for k in whole)
+
+
 def test_language_model_of_no_rows(no_docs):
     assert language_model.score_texts(no_docs, F.lit(True), filter_bits=1 << 23).count() == 0
 
