@@ -6,7 +6,7 @@ is sized from the levels to store, so that a missing one is taken for present wi
 ``FALSE_RATE`` at most, whatever the corpus. Up to ``filter_bits`` it is broadcast. A larger one is split by
 key: each task fills one part and looks up what the texts ask of it.
 
-A word's probability mixes what follows the word before it (pairs seen twice or more, with absolute discounting) with how
+A word's probability mixes what follows the word before it (with absolute discounting) with how
 frequent it is at all. How much of each to take is stored for each word as a level too.
 
 For comparison, ``base_score`` uses exact counts of single words. The most frequent words, ``head`` at most, are
@@ -34,7 +34,7 @@ END = np.uint64(0x5D1E0F4C3B2A6978)
 DISCOUNT, STEPS, PROBES, FALSE_RATE = 0.75, 32, 3, 0.02
 #: The size of one part of a split filter.
 PART_BITS = 1 << 26
-WORD, PAIR, REPEATS = (np.uint64(x) for x in (0x1F83D9AB, 0x9B05688C, 0x510E527F))
+WORD, PAIR, TAKEN = (np.uint64(x) for x in (0x1F83D9AB, 0x9B05688C, 0x510E527F))
 
 _lows = [1]
 while _lows[-1] < 1 << 50:
@@ -64,7 +64,7 @@ def _at_level(keys: np.ndarray, kind: np.uint64, level: int | np.ndarray) -> np.
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``before``, ``gram``, ``n`` for words and for pairs seen twice or more, with the count's ``level`` and its ``value``.
+    """``before``, ``gram``, ``n`` for words and for pairs, with the count's ``level`` and its ``value``.
 
     ``before`` is null for words, and the first word of pairs.
     """
@@ -86,17 +86,17 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(level), pa.array(VALUES[level])], ["before", "gram", "n", "level", "value"])
 
     each = texts.select("text").mapInArrow(count, "before long, gram long, n long")
-    counts = each.groupBy("before", "gram").agg(F.sum("n").alias("n")).filter("before is null or n > 1")
+    counts = each.groupBy("before", "gram").agg(F.sum("n").alias("n"))
     return counts.mapInArrow(levelled, "before long, gram long, n long, level long, value double")
 
 
 def model_entries(counts: DataFrame) -> DataFrame:
-    """What the filter holds: ``gram``, ``kind`` and ``level`` of words, pairs, and shares of repeated pairs after a word."""
+    """What the filter holds: ``gram``, ``kind`` and ``level`` of words, pairs, and what share of a word's count its known pairs take."""
     words, pairs = counts.filter("before is null"), counts.filter("before is not null")
-    after = pairs.groupBy("before").agg(F.sum(F.col("value") - DISCOUNT).alias("repeated"))
-    share = F.col("repeated") / F.col("value") * (STEPS - 1)
+    after = pairs.groupBy("before").agg(F.sum(F.col("value") - DISCOUNT).alias("taken"))
+    share = F.col("taken") / F.col("value") * (STEPS - 1)
     shares = after.join(words.select(F.col("gram").alias("before"), "value"), "before")
-    entries = [(words, "gram", WORD, "level"), (pairs, "gram", PAIR, "level"), (shares, "before", REPEATS, F.least(F.ceil(share), F.lit(STEPS - 1)))]
+    entries = [(words, "gram", WORD, "level"), (pairs, "gram", PAIR, "level"), (shares, "before", TAKEN, F.least(F.ceil(share), F.lit(STEPS - 1)))]
     picked = [rows.select(F.col(key).alias("gram"), F.lit(int(kind)).cast("long").alias("kind"), (F.col(x) if isinstance(x, str) else x).cast("long").alias("level")) for rows, key, kind, x in entries]
     return reduce(DataFrame.unionByName, picked)
 
@@ -130,11 +130,11 @@ class Model:
     def log10(self, words: np.ndarray) -> np.ndarray:
         before, pairs = _pairs(words)
         alone = (VALUES[self.levels(words, WORD)] + 0.1) / self.total
-        repeats = self.levels(before, REPEATS, STEPS - 1) / STEPS
-        found = np.where(repeats > 0, VALUES[self.levels(pairs, PAIR)], 0)
+        taken = self.levels(before, TAKEN, STEPS - 1) / STEPS
+        found = np.where(taken > 0, VALUES[self.levels(pairs, PAIR)], 0)
         history = np.maximum(VALUES[self.levels(before, WORD)], 1)
         follows = np.maximum(found - DISCOUNT, 0) / history * (STEPS - 1) / STEPS
-        return np.log10(np.minimum(follows + (1 - repeats) * alone, 1.0))
+        return np.log10(np.minimum(follows + (1 - taken) * alone, 1.0))
 
 
 def _entry_keys(batch: pa.RecordBatch):
@@ -157,7 +157,7 @@ def _asked(words: np.ndarray) -> np.ndarray:
     """All keys that the probabilities of these tokens need, in order."""
     before, pairs = _pairs(words)
     single = np.unique(np.concatenate([before, words]))
-    return np.unique(np.concatenate([_at_level(x, kind, 0) for x, kind in ((single, WORD), (single, REPEATS), (pairs, PAIR))]))
+    return np.unique(np.concatenate([_at_level(x, kind, 0) for x, kind in ((single, WORD), (single, TAKEN), (pairs, PAIR))]))
 
 
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:

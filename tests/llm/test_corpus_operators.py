@@ -158,6 +158,12 @@ def test_language_model_filter_grows_with_the_corpus(spark):
     assert whole.keys() == split.keys() and all(abs(split[k] / whole[k] - 1) < 0.05 for k in whole)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    df = spark.createDataFrame(rows_of(["a b c d e f g h", "a b c d e f g h", "h g f e d c b a"]), SCHEMA)
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(df, F.col("doc_id") == 0, filter_bits=1 << 23).collect()}
+    assert scores[1] > scores[2] + 2
+
+
 def test_language_model_of_no_rows(no_docs):
     assert language_model.score_texts(no_docs, F.lit(True), filter_bits=1 << 23).count() == 0
 
