@@ -4,7 +4,8 @@ Texts are read as words without case and punctuation. Numbers, names (capitalise
 sentence) and units after a number become placeholders of their kind. Windows of these templates are
 joined by hash with those of the benchmark. Inside a match, what stands in an item's slots must be replaced
 consistently: the same value everywhere by the same other value. An item is found in a document if at least
-``percent`` of its windows are there with consistent slots.
+``percent`` of its windows are there with consistent slots. A document may hold an item several times with
+different values, so each occurrence is judged by itself, and the document as a whole for items in scattered pieces.
 
 An item with fewer words than a window is one window. Items and documents without words match nothing.
 Rows without a ``doc_id`` are not searched, and those that repeat one count as one document. Items that repeat
@@ -54,6 +55,17 @@ def _windows(size: int) -> Column:
     return F.transform(F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)), window)
 
 
+def _occurrences(offset: Column, length: Column) -> Column:
+    """The occurrences of an item that a matching window may belong to, by how far it has moved from its place in the item.
+
+    Windows of an unchanged copy have all moved equally far. Words put in or left out shift the rest of a copy, which
+    then still lies in one of two overlapping ranges as wide as the item. Two full copies never share a range.
+    """
+    ranges = [F.floor(offset / length), F.floor(offset / length + 0.5)]
+    kinds = [F.lit(0), offset, *ranges]
+    return F.array(*[F.struct(F.lit(k).alias("kind"), x.cast("long").alias("place")) for k, x in enumerate(kinds)])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """One row for each document and item found in it: ``doc_id``, ``item_id``, ``n_windows`` of the item and ``n_found``."""
     items = benchmark.filter("item_id is not null").select("item_id", "text")
@@ -61,20 +73,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     items = written(items.withColumn("length", length).filter("length > 0"), "benchmark-items")
     sizes = sorted(r[0] for r in items.select("length").distinct().collect()) or [WINDOW]  # at most WINDOW values
     parts = [template_windows(items.filter(F.col("length") == size), "item_id", [size]) for size in sizes]
-    asked = written(reduce(DataFrame.unionByName, parts).withColumnRenamed("slots", "values"), "benchmark-windows")
+    asked = reduce(DataFrame.unionByName, parts).withColumnsRenamed({"slots": "values", "at": "item_at"})
+    asked = written(asked, "benchmark-windows")
+    total = asked.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("item_at") + 1).alias("places"))
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    hits = template_windows(texts, "doc_id", sizes).drop("at").join(asked, "window")
-    hits = written(hits.select("doc_id", "item_id", "window", F.arrays_zip("values", "slots").alias("pairs")), "benchmark-hits")
+    hits = template_windows(texts, "doc_id", sizes).join(asked, "window")
+    moved = (F.col("at") - F.col("item_at")).alias("moved")
+    hits = written(hits.select("doc_id", "item_id", "window", moved, F.arrays_zip("values", "slots").alias("pairs")), "benchmark-hits")
+    places = hits.join(total, "item_id").withColumn("copy", F.explode(_occurrences(F.col("moved"), F.col("places") + WINDOW - 1)))
+    hits = places.select("doc_id", "item_id", "copy", "window", "pairs")
 
-    key = ["doc_id", "item_id"]
+    key = ["doc_id", "item_id", "copy"]
     pairs = hits.select(*key, F.inline("pairs")).groupBy(*key, "values", "slots").agg(F.count("*").alias("n"))
     usual = pairs.groupBy(*key, "values").agg(F.max_by("slots", F.struct("n", "slots")).alias("slots"))
     usual = usual.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("values", "slots"))).alias("usual"))
     consistent = F.forall("pairs", lambda p: F.col("usual")[p["values"]] == p["slots"])
     found = hits.join(usual, key, "left").filter(consistent).groupBy(*key).agg(F.countDistinct("window").alias("n_found"))
-    total = asked.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    found = found.groupBy("doc_id", "item_id").agg(F.max("n_found").alias("n_found"))
     found = found.join(total, "item_id").filter(100 * F.col("n_found") >= percent * F.col("n_windows"))
-    return found.select(*key, "n_windows", "n_found")
+    return found.select("doc_id", "item_id", "n_windows", "n_found")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:

@@ -209,6 +209,15 @@ def test_leaks_are_found_with_other_values(spark, odd_docs, no_docs):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_next_to_variants_of_the_same_item(spark):
+    item = "Yesterday my friend Anna had 12 apples and gave 5 of them to Anna, so 12 minus 5 were left."
+    variants = [item.replace("Anna", name).replace("12", a).replace("5", b) for name, a, b in (("Bob", "9", "3"), ("Zoe", "80", "70"), ("Abe", "10", "11"))]
+    texts = [f"{item} {v}" for v in variants] + [f"{v} {item}" for v in variants] + [" ".join(variants)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.benchmark_leaks(spark.createDataFrame(rows_of(texts), SCHEMA), benchmark)
+    assert {r["doc_id"]: r["n_found"] == r["n_windows"] for r in got.collect()} == dict.fromkeys(range(7), True)
+
+
 def test_line_digests_use_whole_texts(spark, tmp_path):
     spark.createDataFrame(rows_of([None, "a\nb"]), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     out = line_dedup.documents_without_shared_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
