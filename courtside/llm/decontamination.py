@@ -2,7 +2,8 @@
 
 Texts are read as words without case and punctuation. Numbers, names (capitalised words inside a
 sentence) and units after a number become placeholders of their kind. Windows of these templates are
-joined by hash with those of the benchmark. Inside a match, what stands in an item's slots must be replaced
+joined by hash with those of the benchmark. Windows with names are also joined with the names as plain words, since
+a copy in other case shows no names or other ones. Inside a match, what stands in an item's slots must be replaced
 consistently: the same value everywhere by the same other value. An item is found in a document if at least
 ``percent`` of its windows are there with consistent slots. A document may hold an item several times with
 different values, so each occurrence is judged by itself, and the document as a whole for items in scattered pieces.
@@ -28,6 +29,7 @@ NAME, UNIT = "\x01", "\x02"
 
 def marked_words(text: Column) -> Column:
     """The words of a text in lower case, with a control character before each name and unit."""
+    text = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
     text = F.lower(F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},] .)", f"{NAME}$0"))
     text = F.regexp_replace(text, rf"([0-9]) ?({UNITS})(?!\p{{L}})", f"$1 {UNIT}$2")
     return F.regexp_extract_all(text, F.lit(r"\x01?\p{L}[\p{L}\p{M}]*|[0-9]+(?:[.,:/][0-9]+)*|\x02[\p{L}%°]+"), F.lit(0))
@@ -40,21 +42,43 @@ def _slot(word: Column) -> Column:
 
 
 def template_windows(rows: DataFrame, key: str, sizes: list[int]) -> DataFrame:
-    """``key``, ``at``, ``window`` (a hash) and ``slots`` (the values replaced) for the windows of every text."""
+    """``key``, ``at``, ``window`` (a hash), ``match`` and ``slots`` (the values replaced) for the windows of every text.
+
+    ``match`` is the hash to join by. A window with names is there twice, once with the names as plain words.
+    """
     words = rows.select(key, marked_words(F.col("text")).alias("words"))
     words = words.withColumn("template", F.transform("words", lambda w: F.coalesce(_slot(w), w)))
-    return reduce(DataFrame.unionByName, [words.select(key, F.inline(_windows(size))) for size in sizes])
+    parts = []
+    for size in sizes:
+        own = words.withColumn("windows", _windows(size))
+        named = F.filter("windows", lambda w: F.exists(w["slots"], _is_name))
+        parts.append(own.select(key, F.inline(F.concat("windows", F.transform(named, lambda w: _with_plain_names(w, size))))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _is_name(word: Column) -> Column:
+    return word < UNIT
 
 
 def _windows(size: int) -> Column:
     def window(i: Column) -> Column:
         own = F.xxhash64(*[F.get("template", i + k) for k in range(size)], F.lit(size))
         slots = F.filter(F.slice("words", i + 1, size), lambda w: w < ":")
-        return F.struct(i.alias("at"), own.alias("window"), slots.alias("slots"))
+        return F.struct(i.alias("at"), own.alias("window"), own.alias("match"), slots.alias("slots"))
 
     return F.transform(F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)), window)
 
 
+def _with_plain_names(window: Column, size: int) -> Column:
+    def plain(k: int) -> Column:
+        word = F.get("words", window["at"] + k)
+        return F.when(_is_name(word), F.substring(word, 2, 1 << 30)).otherwise(F.get("template", window["at"] + k))
+
+    match = F.xxhash64(*[plain(k) for k in range(size)], F.lit(size))
+    slots = F.filter(window["slots"], lambda w: ~_is_name(w))
+    return F.struct(window["at"].alias("at"), window["window"].alias("window"), match.alias("match"), slots.alias("slots"))
+
+
 def _occurrences(offset: Column, length: Column) -> Column:
     """The occurrences of an item that a matching window may belong to, by how far it has moved from its place in the item.
 
@@ -77,7 +101,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     asked = written(asked, "benchmark-windows")
     total = asked.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("item_at") + 1).alias("places"))
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    hits = template_windows(texts, "doc_id", sizes).join(asked, "window")
+    hits = template_windows(texts, "doc_id", sizes).drop("window").join(asked, "match")
     moved = (F.col("at") - F.col("item_at")).alias("moved")
     hits = written(hits.select("doc_id", "item_id", "window", moved, F.arrays_zip("values", "slots").alias("pairs")), "benchmark-hits")
     places = hits.join(total, "item_id").withColumn("copy", F.explode(_occurrences(F.col("moved"), F.col("places") + WINDOW - 1)))

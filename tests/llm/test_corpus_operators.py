@@ -218,6 +218,14 @@ def test_leaks_are_found_next_to_variants_of_the_same_item(spark):
     assert {r["doc_id"]: r["n_found"] == r["n_windows"] for r in got.collect()} == dict.fromkeys(range(7), True)
 
 
+def test_leaks_are_found_in_other_case_and_wrapping(spark):
+    item = "On Monday my friend Anna Berg had 12 apples and gave 5 km of them to Carl, who ate some."
+    texts = [item.lower(), item.upper(), item.replace(" ", "\n"), item.replace(" ", " \u00a0"), item.lower().replace("12", "30"), item.replace("Anna", "Zoe").replace(" ", "\n  ")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.benchmark_leaks(spark.createDataFrame(rows_of(texts), SCHEMA), benchmark)
+    assert {r["doc_id"]: r["n_found"] == r["n_windows"] for r in got.collect()} == dict.fromkeys(range(6), True)
+
+
 def test_line_digests_use_whole_texts(spark, tmp_path):
     spark.createDataFrame(rows_of([None, "a\nb"]), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     out = line_dedup.documents_without_shared_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
