@@ -3,7 +3,8 @@
 Each document gets a few ratios (symbols per word, repeated lines, repeated passages, word length).
 A mergeable quantile sketch (counts in bins whose width grows in proportion to the value) holds
 their distribution for every language and source. A document is rejected if a ratio lies far
-above the middle half of its own group. Two fixed rules, too few
+above the middle half of its own group or of its language. The upper end of the middle half is mirrored from the lower one,
+so that junk in less than half of a group does not move the limit far. Two fixed rules, too few
 words and mostly repeated passages, hold everywhere.
 
 Null text counts as a text without words and is rejected. Null languages and sources form groups
@@ -117,7 +118,7 @@ def adaptive_limits(measured_docs: DataFrame, width: float, min_rows: int) -> Da
     """The highest accepted value of every ratio for each language and source.
 
     A group with fewer than ``min_rows`` rows takes the merged sketch of its language, and a
-    language with fewer takes that of all rows.
+    language with fewer takes that of all rows. No group's limit exceeds that of its language.
     """
     own = written(quantile_sketches(measured_docs.filter(~base_failed())), "quality-sketches")
     keys = ["lang", "source", "ratio"]
@@ -128,8 +129,9 @@ def adaptive_limits(measured_docs: DataFrame, width: float, min_rows: int) -> Da
         ranked = merged.withColumn("upto", F.sum("n").over(group.orderBy("bin"))).withColumn("rows", F.sum("n").over(group))
         at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("rows"), LEAST * F.pow(F.lit(STEP), F.col("bin"))))
         floor = F.create_map(*[F.lit(x) for pair in RATIOS.items() for x in pair])[F.col("ratio")]
-        top = ranked.groupBy(*level, "ratio").agg(F.first("rows").alias("rows"), at(0.25).alias("low"), at(0.75).alias("high"))
-        limit = F.col("high") + width * F.greatest(F.col("high") - F.col("low"), floor)
+        top = ranked.groupBy(*level, "ratio").agg(F.first("rows").alias("rows"), at(0.25).alias("low"), at(0.5).alias("middle"))
+        half = F.col("middle") - F.col("low")
+        limit = F.col("middle") + half + width * F.greatest(2 * half, floor)
         tops.append(top.select(*level, "ratio", F.when(F.col("rows") >= min_rows, limit).alias(f"limit{len(level)}"), limit.alias("any")))
     groups = own.select(*keys).distinct().alias("g")
     same = lambda names: reduce(and_, [F.col(f"g.{n}").eqNullSafe(F.col(f"t.{n}")) for n in names])
@@ -137,7 +139,7 @@ def adaptive_limits(measured_docs: DataFrame, width: float, min_rows: int) -> Da
         last = "any" if names == ["ratio"] else top.columns[-2]
         top = top.select(*names, F.col(last).alias(f"by{len(names)}")).alias("t")
         groups = groups.join(top, same(names), "left").select("g.*", f"t.by{len(names)}").alias("g")
-    chosen = groups.select(*keys, F.coalesce("by3", "by2", "by1").alias("top"))
+    chosen = groups.select(*keys, F.coalesce(F.least("by3", "by2"), "by1").alias("top"))
     return chosen.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list(F.struct("ratio", "top"))).alias("tops"))
 
 

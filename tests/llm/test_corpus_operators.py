@@ -126,6 +126,14 @@ def test_quality_rules_reject_what_stands_out_in_its_group(spark):
     assert kept == set(range(300))
 
 
+def test_quality_rules_reject_junk_that_fills_much_of_a_source(spark):
+    noisy = lambda seeds: [" ".join(f"{w} |||" for w in prose(k, 40).split()) for k in seeds]
+    good = rows_of([prose(k, 50) for k in range(600)]) + rows_of([prose(k, 50) for k in range(600, 700)], source="b", first_id=600)
+    junk = rows_of(noisy(range(250)), first_id=1000) + rows_of(noisy(range(250, 400)), source="b", first_id=2000)
+    kept = {r[0] for r in quality_rules.accepted(spark.createDataFrame(good + junk, SCHEMA)).select("doc_id").collect()}
+    assert kept == set(range(700))
+
+
 @pytest.mark.parametrize("head", [1 << 19, 40])
 def test_language_model_counts_and_scores(odd_docs, head):
     got = language_model.score_texts(odd_docs, F.col("doc_id") % 5 != 0, filter_bits=1 << 23, head=head).collect()
