@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courtside.session import new_run_dir
 
@@ -15,3 +15,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Replaced:
+    """A table of which each version takes the place of the one before, which is deleted once the next is complete."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def by(self, df: DataFrame) -> DataFrame:
+        """Write the next version, which may read the present one."""
+        path, old = new_run_dir(self.spark, self.name), self.path
+        df.write.parquet(path)
+        self.path = path
+        if old:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        return self.spark.read.schema(df.schema).parquet(path)
