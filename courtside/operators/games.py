@@ -1,8 +1,8 @@
 """Team game-log analytics: opponents, series, integrity, ratings, splits, form and streaks.
 
-A game counts when it has exactly two current team rows with different TEAM_IDs. The
-opponent's values come from a per-game summary (one row per game, aggregated map-side)
-joined back to the rows, so no self-join of the rows and no task holding a whole game.
+A game counts when it has exactly two current team rows with different TEAM_IDs. Its
+two sides come from one aggregate per game, so there is no self-join of the rows and no task
+holding a whole game.
 """
 
 from __future__ import annotations
@@ -12,60 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAIR_COLUMNS = ("TEAM_ID", "PTS", "FGM", "FGA", "FG3M", "FG3A", "FTA", "OREB", "TOV", "PLUS_MINUS")
-
-
 def _win(wl: str = "WL") -> F.Column:
     return (F.col(wl) == "W").cast("long")
 
 
-def with_opponents(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
-    """Add ``team_rows_in_game``, ``distinct_teams_in_game``, ``opp_win`` and ``opp_<col>`` per column.
+def counted_games(team_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Both sides of every game that has exactly two rows, for two different teams.
 
-    A per-game summary holds the row count and, for the lowest and highest TEAM_ID, each
-    column's value (``min_by``/``max_by``, hash-aggregated map-side). Joining it back gives
-    every row its opponent: the other end of the game. The summary has one row per game,
-    so a hot game id is split by adaptive skew-join handling instead of landing in one task.
-    Games without exactly two rows get null opponent values; ``distinct_teams_in_game`` is
-    exact for two-row games (2 when the two TEAM_IDs differ).
+    A side has GAME_ID, LEAGUE_ID, SEASON, GAME_DATE and, for itself and with ``opp_`` for the other team, TEAM_ID,
+    ``win`` and ``columns``. The rows are read once: a game's lowest and highest TEAM_ID are its two sides,
+    picked by an aggregate that starts before the shuffle, so a hot game id sends little.
     """
-    # A row without a game id can never be paired.
-    rows = team_rows.where(F.col("GAME_ID").isNotNull()).withColumn("_win", _win())
-    values = sorted({*columns, "_win"})
-    summary = rows.groupBy("GAME_ID").agg(
-        F.count(F.lit(1)).alias("team_rows_in_game"),
-        F.min("TEAM_ID").alias("_lo_team"),
-        F.max("TEAM_ID").alias("_hi_team"),
-        *[F.min_by(c, "TEAM_ID").alias(f"_lo_{c}") for c in values],
-        *[F.max_by(c, "TEAM_ID").alias(f"_hi_{c}") for c in values],
-    )
-    joined = rows.join(summary, "GAME_ID")
-    two = F.col("team_rows_in_game") == 2
-    is_hi = F.col("TEAM_ID") == F.col("_hi_team")
-
-    def other(c: str) -> F.Column:
-        return F.when(two, F.when(is_hi, F.col(f"_lo_{c}")).otherwise(F.col(f"_hi_{c}")))
-
-    distinct = F.when(F.col("_lo_team") == F.col("_hi_team"), F.lit(1)).otherwise(F.lit(2))
-    out = joined.withColumns(
-        {"distinct_teams_in_game": distinct, "opp_win": other("_win"), **{f"opp_{c}": other(c) for c in columns}}
+    game = ["LEAGUE_ID", "SEASON", "GAME_DATE"]
+    own = ["TEAM_ID", "win", *columns]
+    side = F.struct(*game, *own)
+    games = team_rows.where(F.col("GAME_ID").isNotNull()).withColumn("win", _win()).groupBy("GAME_ID").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min_by(side, "TEAM_ID").alias("_low"), F.max_by(side, "TEAM_ID").alias("_high")
     )
-    helpers = [c for c in summary.columns if c.startswith(("_lo_", "_hi_"))]
-    return out.drop("_win", *helpers)
 
+    def seen_from(a: str, b: str) -> F.Column:
+        mine = [F.col(f"{a}.{c}").alias(c) for c in (*game, *own)]
+        return F.struct(*mine, *[F.col(f"{b}.{c}").alias(f"opp_{c}") for c in own])
 
-def counted_games(team_rows: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
-    """Rows of games with exactly two rows for two different teams, each with its opponent's values."""
-    paired = with_opponents(team_rows, columns)
-    return paired.where((F.col("team_rows_in_game") == 2) & (F.col("distinct_teams_in_game") == 2))
+    counted = games.where((F.col("_rows") == 2) & (F.col("_low.TEAM_ID") != F.col("_high.TEAM_ID")))
+    return counted.select("GAME_ID", F.inline(F.array(seen_from("_low", "_high"), seen_from("_high", "_low"))))
 
 
 def series_results(team_rows: DataFrame) -> DataFrame:
     """One row per series: counted games between the same two teams in one league and season."""
-    games = counted_games(team_rows).where(F.col("TEAM_ID") < F.col("opp_TEAM_ID"))
+    games = counted_games(team_rows, []).where(F.col("TEAM_ID") < F.col("opp_TEAM_ID"))
     series = games.groupBy("LEAGUE_ID", "SEASON", F.col("TEAM_ID").alias("team_a"), F.col("opp_TEAM_ID").alias("team_b")).agg(
         F.count(F.lit(1)).alias("games"),
-        F.sum(_win()).alias("wins_a"),
+        F.sum("win").alias("wins_a"),
         F.sum("opp_win").alias("wins_b"),
         F.min("GAME_DATE").alias("first_date"),
         F.max("GAME_DATE").alias("last_date"),
@@ -149,7 +127,7 @@ def game_integrity(team_rows: DataFrame, player_rows: DataFrame) -> DataFrame:
 
 def opponent_stats(team_rows: DataFrame) -> DataFrame:
     """Per team and season: games, points for and against per game, opponents' shooting."""
-    games = counted_games(team_rows)
+    games = counted_games(team_rows, ["PTS", "FGM", "FGA", "FG3M", "FG3A"])
     return games.groupBy("TEAM_ID", "SEASON").agg(
         F.count(F.lit(1)).alias("games"),
         F.avg("PTS").alias("pts_for"),
@@ -169,7 +147,7 @@ def possessions(prefix: str = "") -> F.Column:
 
 def team_ratings(team_rows: DataFrame) -> DataFrame:
     """Offensive, defensive and net ratings per 100 possessions; null when a needed OREB is missing."""
-    games = counted_games(team_rows)
+    games = counted_games(team_rows, ["PTS", "FGA", "FTA", "OREB", "TOV"])
     agg = games.groupBy("TEAM_ID", "SEASON").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum("PTS").alias("_pts"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside import schema as S
 from courtside.operators import games as G
+from courtside.operators import ratings
 from courtside.operators.versions import latest_versions
 from courtside.sources import ingest
 from courtside.sources.tables import read_table
@@ -47,6 +48,11 @@ def team_ratings_from_logs(spark: SparkSession, root: str) -> DataFrame:
     return G.team_ratings(current_team_game_logs(spark, root))
 
 
+def schedule_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Playoff teams rated by point margin, adjusted for the strength of the opponents they met."""
+    return ratings.schedule_adjusted_ratings(current_team_game_logs(spark, root))
+
+
 def home_away_splits(spark: SparkSession, root: str) -> DataFrame:
     """Playoff record and average margin of each team at home and away."""
     return G.home_away_splits(current_team_game_logs(spark, root))
