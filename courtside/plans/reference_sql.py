@@ -96,6 +96,23 @@ REGULAR_MODELING_TABLE = (
     f"SELECT TEAM_ID AS team_id, TEAM_NAME AS team_name, SEASON AS season, {_METRIC_SELECT} "
     f"FROM {_team_rows('Regular Season')}"
 )
+
+
+def _changed_since(cutoff: str) -> str:
+    """Modeling rows that landings after ``cutoff`` added or changed."""
+    parts = []
+    for season_type, table, stage in (("Playoffs", PLAYOFF_MODELING_TABLE, "playoff_stage"), ("Regular Season", REGULAR_MODELING_TABLE, "NULL")):
+        earlier = table.replace("FROM team_season_extracts", f"FROM (FROM team_season_extracts WHERE LOADED_AT <= '{cutoff}')")
+        old, new = (stage if stage == "NULL" else f"{x}.{stage}" for x in "ba")
+        parts.append(
+            f"SELECT '{season_type}' AS season_type, a.team_id, a.season, CASE WHEN b.team_id IS NULL THEN 'added' ELSE 'changed' END AS change, "
+            f"{old} AS old_stage, {new} AS new_stage FROM ({table}) a LEFT JOIN ({earlier}) b ON a.team_id = b.team_id AND a.season = b.season "
+            "WHERE b.team_id IS NULL OR a IS DISTINCT FROM b"
+        )
+    return " UNION ALL ".join(parts)
+
+
+MODELING_ROWS_CHANGED_SINCE_MID_MAY = _changed_since("2025-05-15 00:00:00")
 NUMERIC_MODELING_COLUMNS = f"SELECT team_id, {', '.join(S.METRICS)} FROM ({PLAYOFF_MODELING_TABLE})"
 REG_PREFIXED_MODELING_TABLE = (
     f"SELECT team_id, team_name, season, {', '.join(f'{m} AS reg_{m}' for m in S.METRICS)} FROM ({REGULAR_MODELING_TABLE})"
