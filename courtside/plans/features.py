@@ -146,8 +146,8 @@ def deep_playoff_run(spark: SparkSession, root: str) -> DataFrame:
     return labelled(spark, root).select("team_id", "season", S.STAGE, S.LABEL)
 
 
-def labelled(spark: SparkSession, root: str) -> DataFrame:
-    return labelled_rows(playoff_modeling_table(spark, root), regular_modeling_table(spark, root))
+def labelled(spark: SparkSession, root: str, append_regular: bool = True) -> DataFrame:
+    return labelled_rows(playoff_modeling_table(spark, root), regular_modeling_table(spark, root) if append_regular else None)
 
 
 def latest_season(df: DataFrame) -> DataFrame:

@@ -28,10 +28,10 @@ WEIGHT = "weight"
 PROBABILITY = "probability"
 
 
-def holdout_split(df: DataFrame, season: str | None = None) -> DataFrame:
+def holdout_split(df: DataFrame, season: str | None = None, keep: Sequence[str | F.Column] = ()) -> DataFrame:
     """Label each row 'test' (the latest real season) or 'train' (all others, '-reg' rows included).
 
-    Projects the key, split, six model features and the label. The latest season is a
+    Projects the key, split, six model features, the label and the columns to ``keep``. The latest season is a
     one-row aggregate broadcast back, so the split is a single narrow pass.
     """
     if season is None:
@@ -40,7 +40,7 @@ def holdout_split(df: DataFrame, season: str | None = None) -> DataFrame:
         latest = df.sparkSession.range(1).select(F.lit(season).alias("_test_season"))
     split = F.when(F.col("season") == F.col("_test_season"), "test").otherwise("train")
     return df.crossJoin(F.broadcast(latest)).select(
-        "team_id", "season", split.alias("split"), *S.MODEL_FEATURES, S.LABEL
+        "team_id", "season", split.alias("split"), *S.MODEL_FEATURES, S.LABEL, *keep
     )
 
 
@@ -70,29 +70,27 @@ def forest(
     return Pipeline(stages=[assembler, rf])
 
 
-def fixed_layout(df: DataFrame, keys: Sequence[str] = ("team_id", "season"), rows_per_partition: int = 50_000) -> DataFrame:
-    """Hash-partition and sort rows so the forest's bootstrap draws repeat for the same data and seed.
+def fixed_layout(df: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Hash-partition and sort rows, as the forest draws its bootstrap by partition and place.
 
-    The partition count follows the row count (about ``rows_per_partition`` rows each, at
-    most the shuffle partition count): a training set of a few thousand team-seasons is one
-    task, with no per-level scheduling of idle tasks, and large ones spread across the cluster.
+    The same rows, seed and ``partitions`` therefore give the same forest, whatever the session's settings.
     """
-    rows = df.count()
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n = max(1, min(cap, -(-rows // rows_per_partition)))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def fit_forest(train: DataFrame, features: Sequence[str] = S.MODEL_FEATURES, **params) -> PipelineModel:
+def fit_forest(
+    train: DataFrame, features: Sequence[str] = S.MODEL_FEATURES, partitions: int = S.FOREST_PARTITIONS, **params
+) -> PipelineModel:
     """Fit the forest on training rows, with balanced weights computed on those rows only.
 
     The training rows are cached for the fit: weights, layout and every tree level read them.
+    ``partitions``: tasks for each tree level; more of them suit training sets of millions of rows, and draw another forest.
     """
     keys = [k for k in ("team_id", "season") if k in train.columns]
     rows = train.select(*keys, *features, S.LABEL).persist()
     try:
         weighted = with_class_weights(rows, S.LABEL, WEIGHT).withColumn(S.LABEL, F.col(S.LABEL).cast("double"))
-        return forest(features, **params).fit(fixed_layout(weighted, keys))
+        return forest(features, **params).fit(fixed_layout(weighted, keys, partitions))
     finally:
         rows.unpersist()
 
@@ -132,8 +130,9 @@ def precision_at_k(ranked: DataFrame, k: int = 4, actual: str = "actual") -> Dat
 # ---------------------------------------------------------------- the latest-season forecast
 
 
-def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    return stable(holdout_split(PF.labelled(spark, root)))
+def split_rows(spark: SparkSession, root: str, keep: Sequence[str | F.Column] = ()) -> DataFrame:
+    """The labelled rows, built once and kept, with their split."""
+    return holdout_split(stable(PF.labelled(spark, root)), keep=keep)
 
 
 def predict_latest(labelled: DataFrame, **forest_params) -> tuple[DataFrame, PipelineModel, DataFrame]:
@@ -141,10 +140,7 @@ def predict_latest(labelled: DataFrame, **forest_params) -> tuple[DataFrame, Pip
 
     Ranked rows: team_id, team_name, actual, predicted_probability, position.
     """
-    labelled = stable(labelled)
-    split = holdout_split(labelled).join(
-        labelled.select("team_id", "season", "team_name"), ["team_id", "season"]
-    )
+    split = holdout_split(stable(labelled), keep=["team_name"])
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model = fit_forest(train, **forest_params)
@@ -179,13 +175,15 @@ def write_reports(ranked: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def predict_latest_season(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def predict_latest_season(spark: SparkSession, root: str, out_dir: str | None = None, append_regular: bool = True) -> DataFrame:
     """Ranked deep-run probabilities of the latest real season's complete playoff teams.
 
+    ``append_regular``: learn from the latest regular season's rows too, as examples without a deep run.
+
     The ranking is checkpointed once, and its reports (top 4, actual deep runs, ROC-AUC)
     are written from those same rows under ``out_dir`` (a fresh run folder by default).
     """
-    ranked, _, _ = predict_latest(PF.labelled(spark, root))
+    ranked, _, _ = predict_latest(PF.labelled(spark, root, append_regular))
     ranked = stable(ranked)
     write_reports(ranked, out_dir or new_run_dir(spark, "predict_latest_season"))
     return ranked
@@ -206,11 +204,8 @@ def balanced_class_weights_query(spark: SparkSession, root: str) -> DataFrame:
 
 def actual_deep_runs(spark: SparkSession, root: str) -> DataFrame:
     """The latest season's test teams that made a deep run."""
-    labelled = PF.labelled(spark, root)
-    test = split_rows(spark, root).where((F.col("split") == "test") & (F.col(S.LABEL) == 1))
-    return test.join(labelled.select("team_id", "season", "team_name"), ["team_id", "season"]).select(
-        "team_id", "team_name", "season"
-    )
+    rows = split_rows(spark, root, keep=["team_name"])
+    return rows.where((F.col("split") == "test") & (F.col(S.LABEL) == 1)).select("team_id", "team_name", "season")
 
 
 def forest_fit(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
@@ -253,10 +248,9 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_test_rows(spark: SparkSession, root: str, score_col: str = "net_rating_proxy") -> DataFrame:
     """Test rows with a given metric in the role of the score, for checking ranking and AUC."""
-    labelled = stable(PF.labelled(spark, root))
-    test = split_rows(spark, root).where(F.col("split") == "test")
-    return test.join(labelled.select("team_id", "season", "team_name"), ["team_id", "season"]).select(
-        "team_id", "team_name", "season", F.col(score_col).alias("score"), F.col(S.LABEL).alias("actual")
+    rows = split_rows(spark, root, keep=["team_name", F.col(score_col).alias("score")])
+    return rows.where(F.col("split") == "test").select(
+        "team_id", "team_name", "season", "score", F.col(S.LABEL).alias("actual")
     )
 
 

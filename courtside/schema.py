@@ -15,12 +15,6 @@ PLAYER_GAME_LOGS = "player_game_logs"
 TEAM_GAME_LOGS = "team_game_logs"
 STANDINGS = "standings_extracts"
 
-# The seasons that the collect stage loads unless told otherwise, in order.
-SEASONS = (
-    "2015-16", "2016-17", "2017-18", "2018-19", "2019-20",
-    "2020-21", "2021-22", "2022-23", "2023-24", "2024-25",
-)
-
 PLAYOFFS = "Playoffs"
 REGULAR_SEASON = "Regular Season"
 PER_GAME = "PerGame"
@@ -96,3 +90,5 @@ FOREST_MAX_DEPTH = 30
 FOREST_FEATURES_PER_SPLIT = "2"
 FOREST_SEED = 1
 FOREST_MAX_BINS = 256
+# Tasks that share the training rows; part of what makes a forest repeatable, like the seed.
+FOREST_PARTITIONS = 2

@@ -40,6 +40,24 @@ def test_scores_repeat_for_same_data_and_seed(spark, sf001, forecast):
     assert a == b
 
 
+def test_scores_do_not_depend_on_shuffle_partitions(spark, sf001, forecast):
+    want = {r.team_id: r.predicted_probability for r in forecast[0].collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (1, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", str(n))
+            ranked, _, _ = PM.predict_latest(PF.labelled(spark, sf001))
+            assert {r.team_id: r.predicted_probability for r in ranked.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_forecast_without_the_appended_regular_season(spark, sf001, tmp_path):
+    ranked, _, split = PM.predict_latest(PF.labelled(spark, sf001, append_regular=False))
+    assert split.where("season like '%-reg'").count() == 0
+    assert ranked.count() == PM.predict_latest_season(spark, sf001, str(tmp_path), append_regular=False).count() > 0
+
+
 def test_holdout_auc_on_planted_signal(forecast):
     ranked, _, _ = forecast
     auc = exact_auc(ranked, "actual", "predicted_probability").first().auc

@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import contextlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside import schema as S
 from courtside.functions.stats import correlation_long
 from courtside.plans import features as PF
+from courtside.plans import games as PG
 from courtside.plans import jobs as PJ
 from courtside.plans import modeling as PM
 from courtside.sources import ingest
@@ -55,3 +57,17 @@ def test_ranking_has_no_single_partition_window(spark, sf001):
     for i, line in enumerate(lines):
         if line.startswith("Arguments: SinglePartition"):
             assert lines[i - 1].startswith("Input [2]: [_block#") and "_size#" in lines[i - 1]
+
+
+@pytest.mark.parametrize("query", [PM.actual_deep_runs, PM.rank_predictions, PM.top_contenders, PM.roc_auc])
+def test_labelled_table_is_built_once(spark, sf001, monkeypatch, query):
+    built = []
+    real = PF.labelled
+    monkeypatch.setattr(PF, "labelled", lambda *args: built.append(args) or real(*args))
+    plan = plan_of(query(spark, sf001))
+    assert len(built) == 1 and "Scan parquet" not in plan.split("\n\n")[0]
+
+
+def test_games_are_paired_in_one_scan(spark, sf001):
+    for query in (PG.series_results, PG.opponent_stats, PG.team_ratings_from_logs):
+        assert plan_of(query(spark, sf001)).split("\n\n")[0].count("Scan parquet") == 1
