@@ -7,11 +7,15 @@ none (a laptop or a test) do we pick a temporary folder and set it on the sessio
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside import __version__
+
 
 def build_session(
     master: str = "local[*]",
@@ -88,6 +92,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def code_version() -> str:
+    """Digest of the library's own source, so outputs of other code are never resumed from."""
+    digest = hashlib.sha1(__version__.encode())
+    for path in sorted(Path(__file__).resolve().parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 class Replaced:
     """A table of which each version takes the place of the one before, which is deleted once the next is complete."""
 

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside import schema as S
-from courtside.session import new_run_dir
 from courtside.sources.tables import read_table, table_path
 from courtside.streaming.upsert import (
     Derived,
     derived_dir,
     landed_stream,
+    landing_run_dir,
     read_curated,
     read_derived,
     start_upsert,
-    state_partitions_for,
 )
 
 TEAM_RECORDS = Derived(
@@ -56,12 +55,12 @@ def run_stream(
     run_dir: str,
     derived: tuple[Derived, ...] = (),
     files_per_batch: int | None = None,
-    late_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> str:
     """Process everything landed under ``landing`` into ``<run_dir>/curated``; returns that path.
 
     Progress lives in ``<run_dir>/checkpoint``: running again resumes where the last run stopped.
-    ``late_horizon`` bounds the state by game date (see ``start_upsert``); by default it is unbounded.
+    ``state_partitions``: see ``start_upsert``.
     """
     target = f"{run_dir}/curated"
     query = start_upsert(
@@ -70,9 +69,7 @@ def run_stream(
         target,
         f"{run_dir}/checkpoint",
         derived,
-        event_date="GAME_DATE" if late_horizon else None,
-        late_horizon=late_horizon,
-        state_partitions=state_partitions_for(spark, landing, schema),
+        state_partitions=state_partitions,
     )
     query.awaitTermination()
     return target
@@ -84,7 +81,7 @@ def _landed_schema(spark: SparkSession, root: str, name: str) -> StructType:
 
 def stream_player_game_upsert(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Player box scores streamed into a curated table keyed by game and player."""
-    run = run_dir or new_run_dir(spark, "stream_player_game_upsert")
+    run = run_dir or landing_run_dir(spark, "stream_player_game_upsert", table_path(root, S.PLAYER_GAME_LOGS))
     schema = _landed_schema(spark, root, S.PLAYER_GAME_LOGS)
     target = run_stream(spark, table_path(root, S.PLAYER_GAME_LOGS), schema, S.PLAYER_GAME_KEY, run)
     return read_curated(spark, target, schema, S.PLAYER_GAME_KEY)
@@ -92,7 +89,7 @@ def stream_player_game_upsert(spark: SparkSession, root: str, run_dir: str | Non
 
 def stream_team_playoff_records(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Running playoff records per team and season from the team game log stream."""
-    run = run_dir or new_run_dir(spark, "stream_team_playoff_records")
+    run = run_dir or landing_run_dir(spark, "stream_team_playoff_records", table_path(root, S.TEAM_GAME_LOGS))
     schema = _landed_schema(spark, root, S.TEAM_GAME_LOGS)
     target = run_stream(spark, table_path(root, S.TEAM_GAME_LOGS), schema, S.TEAM_GAME_KEY, run, (TEAM_RECORDS,))
     return read_derived(spark, derived_dir(target, TEAM_RECORDS), TEAM_RECORDS)
@@ -100,7 +97,7 @@ def stream_team_playoff_records(spark: SparkSession, root: str, run_dir: str | N
 
 def stream_league_daily_points(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Games, player rows and points per league and game date from the player game log stream."""
-    run = run_dir or new_run_dir(spark, "stream_league_daily_points")
+    run = run_dir or landing_run_dir(spark, "stream_league_daily_points", table_path(root, S.PLAYER_GAME_LOGS))
     schema = _landed_schema(spark, root, S.PLAYER_GAME_LOGS)
     target = run_stream(
         spark, table_path(root, S.PLAYER_GAME_LOGS), schema, S.PLAYER_GAME_KEY, run, (LEAGUE_DAILY_POINTS,)

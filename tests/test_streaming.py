@@ -9,9 +9,14 @@ import pytest
 
 from compare import normalise
 from courtside import schema as S
+from courtside.operators import columns as C
+from courtside.plans import features as PF
 from courtside.plans import games as PG
+from courtside.plans import modeling as PM
+from courtside.sources.tables import read_table
+from courtside.streaming import forecasts as SF
 from courtside.streaming import game_logs as SG
-from courtside.streaming.upsert import derived_dir, read_curated, read_derived
+from courtside.streaming.upsert import derived_dir, landing_run_dir, read_curated, read_derived
 
 
 def land(table, landing, chunks: int):
@@ -91,43 +96,47 @@ def test_older_landing_never_replaces_newer(spark, tmp_path):
     assert [(r.PTS, str(r.LOADED_AT)) for r in rows] == [(10, "2025-05-02 08:00:00")]
 
 
-def test_bounded_state_with_a_wide_horizon_gives_the_same_table(spark, tmp_path, odd, player_landing):
-    _, files = player_landing
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for f in files:
+def test_scores_do_not_depend_on_order_batches_or_restarts(spark, tmp_path, odd, monkeypatch):
+    table = pq.read_table(os.path.join(odd, f"{S.TEAM_EXTRACTS}.parquet"))
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    staged.mkdir(), landing.mkdir()
+    files = land(table, str(staged), 5)
+    labelled, run = PF.labelled(spark, odd), str(tmp_path / "run")
+    for f in (files[4], files[1]):
         os.rename(f, landing / os.path.basename(f))
-    schema = spark.read.parquet(str(landing / os.path.basename(files[0]))).schema
-    run = str(tmp_path / "run")
-    SG.run_stream(spark, str(landing), schema, S.PLAYER_GAME_KEY, run, files_per_batch=1, late_horizon="400 days")
-    curated = read_curated(spark, f"{run}/curated", schema, S.PLAYER_GAME_KEY)
-    expected = PG.current_player_game_logs(spark, odd)
-    assert normalise(curated.collect()) == normalise(expected.collect())
-
-
-def test_short_horizon_ignores_corrections_older_than_it(spark, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-
-    landing = tmp_path / "landing"
+    first = SF.follow_forecast(spark, str(landing), labelled, run, files_per_batch=1).count()
+    for f in (files[0], files[2], files[3]):
+        os.rename(f, landing / os.path.basename(f))
+    pq.write_table(table.slice(0, 300), str(landing / "repeats.parquet"))
+    monkeypatch.setattr(PM, "fit_forest", lambda *a, **k: pytest.fail("a restart must not train again"))
+    got = SF.follow_forecast(spark, str(landing), labelled, run, files_per_batch=2).collect()
+    monkeypatch.undo()
+    assert len(got) > first > 0
+
+    at_once = SF.stream_forecast_updates(spark, odd, str(tmp_path / "at_once"))
+    assert normalise(got) == normalise(at_once.collect())
+    latest = max(r.season for r in got)
+    rows = PF.add_stage_and_metrics(C.clean_columns(read_table(spark, odd, S.TEAM_EXTRACTS)))
+    rows = C.drop_incomplete(rows.where(f"season = '{latest}' and season_type = 'Playoffs' and per_mode = 'PerGame'").select("team_id", "loaded_at", "gp", S.STAGE, *S.METRICS))
+    assert sorted((r.team_id, r.loaded_at, r.gp) for r in got) == sorted({(r.team_id, r.loaded_at, r.gp) for r in rows.collect()})
+
+    last = {}
+    for r in sorted(got, key=lambda r: r.loaded_at):
+        last[r.team_id] = r.predicted_probability
+    ranked = {r.team_id: r.predicted_probability for r in PM.predict_latest_season(spark, odd, str(tmp_path / "reports")).collect()}
+    assert ranked and all(last[team] == p for team, p in ranked.items())
+
+
+def test_registered_streams_resume(spark, tmp_path, odd):
+    """A further call finds the progress of the first and adds what landed since."""
+    table = pq.read_table(os.path.join(odd, f"{S.TEAM_GAME_LOGS}.parquet")).sort_by(S.LOADED_AT)
+    landing = tmp_path / f"{S.TEAM_GAME_LOGS}.parquet"
     landing.mkdir()
-
-    def landed(game: str, date: str, pts: int, at: dt.datetime, name: str) -> None:
-        table = pa.table(
-            {"GAME_ID": [game], "PLAYER_ID": pa.array([1], pa.int64()), "GAME_DATE": [date],
-             "PTS": pa.array([pts], pa.int64()), S.LOADED_AT: pa.array([at], pa.timestamp("us"))}
-        )
-        pq.write_table(table, str(landing / name))
-
-    keys = ("GAME_ID", "PLAYER_ID")
-    run = str(tmp_path / "run")
-    landed("g1", "2025-05-01", 10, dt.datetime(2025, 5, 2), "a.parquet")
-    schema = spark.read.parquet(str(landing / "a.parquet")).schema
-    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
-    landed("g2", "2025-06-01", 20, dt.datetime(2025, 6, 2), "b.parquet")
-    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
-    landed("g1", "2025-05-01", 12, dt.datetime(2025, 6, 3), "c.parquet")
-    SG.run_stream(spark, str(landing), schema, keys, run, late_horizon="1 day")
-    rows = {r.GAME_ID: r.PTS for r in read_curated(spark, f"{run}/curated", schema, keys).collect()}
-    assert rows == {"g1": 10, "g2": 20}
+    for k, part in enumerate((table.slice(0, len(table) // 2), table.slice(len(table) // 2))):
+        pq.write_table(part, str(landing / f"{k}.parquet"))
+        os.utime(landing / f"{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+        got = SG.stream_team_playoff_records(spark, str(tmp_path))
+        want = SG.TEAM_RECORDS.compute(PG.current_team_game_logs(spark, str(tmp_path)))
+        assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
+    run = landing_run_dir(spark, "stream_team_playoff_records", str(landing))
+    assert len([d for d in os.listdir(f"{run}/curated") if d.startswith("batch=")]) == 2
