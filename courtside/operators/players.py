@@ -228,3 +228,26 @@ def playoff_impact(player_rows: DataFrame) -> DataFrame:
     return per_player.withColumn(
         "points_share", F.try_divide(F.col("points").cast("double"), F.sum("points").over(team))
     )
+
+
+def teammate_pairs(rows: DataFrame) -> DataFrame:
+    """Per season, team and pair of players who shared a game: the team's games and wins with both, and without.
+
+    The players of each game are listed first (a team fields a dozen or so), so pairs come from these short lists in
+    the same pass that counts the team's games. What a pair played apart is the team's total less what it played together.
+    """
+    team = ["SEASON", "TEAM_ID"]
+    games = rows.groupBy(*team, "GAME_ID").agg(
+        F.array_sort(F.collect_set("PLAYER_ID")).alias("_players"), F.max((F.col("WL") == "W").cast("long")).alias("_won")
+    )
+    later = "slice(_players, i + 2, size(_players))"
+    pairs = F.expr(f"flatten(transform(_players, (a, i) -> transform({later}, b -> struct(a AS player_a, b AS player_b))))")
+    together = games.select(*team, F.coalesce("_won", F.lit(0)).alias("_won"), F.inline(pairs)).groupBy(*team, "player_a", "player_b").agg(
+        F.count(F.lit(1)).alias("games_together"), F.sum("_won").alias("wins_together")
+    )
+    totals = games.groupBy(*team).agg(F.count(F.lit(1)).alias("_games"), F.coalesce(F.sum("_won"), F.lit(0)).alias("_wins"))
+    return together.join(totals, team).select(
+        *team, "player_a", "player_b", "games_together", "wins_together",
+        (F.col("_games") - F.col("games_together")).alias("games_apart"),
+        (F.col("_wins") - F.col("wins_together")).alias("wins_apart"),
+    )

@@ -117,3 +117,8 @@ def team_player_profile(spark: SparkSession, root: str) -> DataFrame:
 def player_playoff_impact(spark: SparkSession, root: str) -> DataFrame:
     """Each player's playoff scoring, margin per game and share of the team's points per season."""
     return PL.playoff_impact(current_player_game_logs(spark, root))
+
+
+def teammate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """How each team fared with two teammates both playing, and otherwise, for every pair of teammates."""
+    return PL.teammate_pairs(current_player_game_logs(spark, root))

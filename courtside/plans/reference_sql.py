@@ -453,6 +453,14 @@ NORMALIZED_CURRENT_PLAYOFF_DASHBOARDS = f"SELECT {_lower(TEAM_EXTRACT_COLUMNS)}
 
 # ---------------------------------------------------------------- jobs and streams
 
+TEAMMATE_PAIRS = (
+    f"WITH p AS ({CURRENT_PLAYER_GAME_LOGS}), g AS (SELECT SEASON, TEAM_ID, count(DISTINCT GAME_ID) AS games, "
+    "count(DISTINCT CASE WHEN WL = 'W' THEN GAME_ID END) AS wins FROM p GROUP BY ALL), "
+    "t AS (SELECT a.SEASON, a.TEAM_ID, a.PLAYER_ID AS player_a, b.PLAYER_ID AS player_b, count(*) AS games_together, "
+    "count(CASE WHEN a.WL = 'W' THEN 1 END) AS wins_together FROM p a JOIN p b ON a.SEASON = b.SEASON AND a.TEAM_ID = b.TEAM_ID "
+    "AND a.GAME_ID = b.GAME_ID AND a.PLAYER_ID < b.PLAYER_ID GROUP BY ALL) "
+    "SELECT t.*, games - games_together AS games_apart, wins - wins_together AS wins_apart FROM t JOIN g USING (SEASON, TEAM_ID)"
+)
 COLLECTED_ROWS_PER_SEASON = (
     f"SELECT 'player_per_game_playoffs' AS dataset, SEASON AS season, count(*) AS rows FROM ({INGEST_PLAYER_STATS_DEFAULTS}) GROUP BY ALL "
     "UNION ALL SELECT 'player_advanced_playoffs', SEASON, count(*) FROM "
