@@ -285,6 +285,21 @@ GAME_INTEGRITY = (
     "WHEN NOT margin_ok THEN 'margin' WHEN NOT players_ok THEN 'players' ELSE 'ok' END AS status FROM a"
 )
 
+FORECAST_FEATURES = (
+    f"WITH reg AS (SELECT *, 100 * (PTS - PLUS_MINUS) / NULLIF(FGA + 0.44::DOUBLE * FTA - OREB + TOV, 0) AS rating FROM {_team_rows('Regular Season')}), "
+    f"po AS (SELECT TEAM_ID, SEASON, GP, W, {_STAGE} AS playoff_stage FROM {_team_rows('Playoffs')}), "
+    "prior AS (SELECT r.TEAM_ID, r.SEASON, count(p.SEASON) AS prior_seasons, coalesce(sum(p.GP), 0)::BIGINT AS prior_games, "
+    f"coalesce(sum(p.W), 0)::BIGINT AS prior_wins, coalesce(sum({_DEEP}), 0)::BIGINT AS prior_deep_runs "
+    "FROM reg r LEFT JOIN po p ON p.TEAM_ID = r.TEAM_ID AND p.SEASON < r.SEASON GROUP BY ALL), "
+    "landed AS (SELECT DISTINCT TEAM_ID, SEASON, LOADED_AT, GP, W FROM team_season_extracts WHERE SEASON_TYPE = 'Regular Season' AND PER_MODE = 'Totals'), "
+    "form AS (SELECT TEAM_ID, SEASON, GP - lag(GP) OVER o AS games, W - lag(W) OVER o AS wins FROM landed "
+    "WINDOW o AS (PARTITION BY TEAM_ID, SEASON ORDER BY LOADED_AT) QUALIFY row_number() OVER (PARTITION BY TEAM_ID, SEASON ORDER BY LOADED_AT DESC) = 1) "
+    "SELECT b.*, reg.rating AS reg_defensive_rating, prior_seasons, prior_games, prior_wins, prior_deep_runs, "
+    "CASE WHEN games > 0 THEN games END AS late_games, CASE WHEN games > 0 THEN wins / games END AS late_win_pct "
+    f"FROM ({REGULAR_METRICS_WITH_PLAYOFF_OUTCOME}) b JOIN reg ON reg.TEAM_ID = b.team_id AND reg.SEASON = b.season "
+    "JOIN prior ON prior.TEAM_ID = b.team_id AND prior.SEASON = b.season LEFT JOIN form ON form.TEAM_ID = b.team_id AND form.SEASON = b.season"
+)
+
 # ---------------------------------------------------------------- players
 
 _BOX = f"SELECT {_lower(PLAYER_BASE_COLUMNS, True)} FROM ({_CURRENT_PLAYER_BASE}) WHERE SEASON_TYPE = 'Playoffs' AND PER_MODE = 'PerGame'"
