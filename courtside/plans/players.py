@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside import schema as S
 from courtside.operators import columns as C
+from courtside.operators import complete_players
 from courtside.operators import players as PL
 from courtside.operators.validation import player_game_rules, split_and_write, with_status
 from courtside.plans.games import current_player_game_logs
@@ -122,3 +123,12 @@ def player_playoff_impact(spark: SparkSession, root: str) -> DataFrame:
 def teammate_pairs(spark: SparkSession, root: str) -> DataFrame:
     """How each team fared with two teammates both playing, and otherwise, for every pair of teammates."""
     return PL.teammate_pairs(current_player_game_logs(spark, root))
+
+
+def complete_player_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Base and advanced statistics of every player, team and season in either extract; the table is written."""
+    base, advanced = (read_table(spark, root, t).where(F.col("PER_MODE") == S.PER_GAME) for t in (S.PLAYER_BASE_EXTRACTS, S.PLAYER_ADVANCED_EXTRACTS))
+    path = f"{out_dir or new_run_dir(spark, 'complete_player_stats')}/complete_player_stats"
+    joined = complete_players.complete_player_stats(base, advanced, read_table(spark, root, S.PLAYER_GAME_LOGS))
+    joined.write.mode("overwrite").parquet(path)
+    return spark.read.schema(joined.schema).parquet(path)

@@ -468,6 +468,29 @@ NORMALIZED_CURRENT_PLAYOFF_DASHBOARDS = f"SELECT {_lower(TEAM_EXTRACT_COLUMNS)}
 
 # ---------------------------------------------------------------- jobs and streams
 
+
+
+def _with_known_teams(table: str) -> str:
+    """Per-game rows of an extract with missing team ids recovered, newest row of each key."""
+    known = (
+        "SELECT PLAYER_ID, SEASON, TEAM_ABBREVIATION, min(TEAM_ID) AS known FROM player_game_logs "
+        "GROUP BY ALL HAVING count(DISTINCT TEAM_ID) = 1"
+    )
+    return (
+        f"SELECT * REPLACE (coalesce(TEAM_ID, known) AS TEAM_ID), TEAM_ID IS NULL AND known IS NOT NULL AS recovered FROM {table} "
+        f"LEFT JOIN ({known}) USING (PLAYER_ID, SEASON, TEAM_ABBREVIATION) WHERE PER_MODE = 'PerGame' "
+        "QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, coalesce(TEAM_ID, known), SEASON ORDER BY LOADED_AT DESC, TEAM_ID IS NULL AND known IS NOT NULL) = 1"
+    )
+
+
+COMPLETE_PLAYER_STATS = (
+    f"WITH b AS (SELECT *, true AS here FROM ({_with_known_teams('player_base_extracts')})), a AS (SELECT *, true AS here FROM ({_with_known_teams('player_advanced_extracts')})) "
+    "SELECT coalesce(b.PLAYER_ID, a.PLAYER_ID) AS player_id, coalesce(b.TEAM_ID, a.TEAM_ID) AS team_id, coalesce(b.SEASON, a.SEASON) AS season, "
+    "CASE WHEN b.here THEN b.PLAYER_NAME ELSE a.PLAYER_NAME END AS player_name, coalesce(b.here, false) AS has_base, coalesce(a.here, false) AS has_advanced, "
+    "coalesce(b.recovered, false) OR coalesce(a.recovered, false) AS team_recovered, b.GP AS gp, b.MIN AS min, b.PTS AS pts, "
+    "a.OFF_RATING AS off_rating, a.DEF_RATING AS def_rating, a.USG_PCT AS usg_pct FROM b FULL JOIN a ON b.PLAYER_ID IS NOT DISTINCT FROM a.PLAYER_ID "
+    "AND b.TEAM_ID IS NOT DISTINCT FROM a.TEAM_ID AND b.SEASON IS NOT DISTINCT FROM a.SEASON"
+)
 TEAMMATE_PAIRS = (
     f"WITH p AS ({CURRENT_PLAYER_GAME_LOGS}), g AS (SELECT SEASON, TEAM_ID, count(DISTINCT GAME_ID) AS games, "
     "count(DISTINCT CASE WHEN WL = 'W' THEN GAME_ID END) AS wins FROM p GROUP BY ALL), "
