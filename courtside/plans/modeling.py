@@ -22,6 +22,7 @@ from courtside import schema as S
 from courtside.functions.stats import balanced_class_weights, binned_auc, exact_auc, global_positions, with_class_weights
 from courtside.operators import columns as C
 from courtside.plans import features as PF
+from courtside.plans.games import series_results
 from courtside.session import new_run_dir, stable
 
 WEIGHT = "weight"
@@ -292,12 +293,14 @@ def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- season-based validation
 
 
-def _fold_scores(labelled: DataFrame, folds: list[tuple[str, DataFrame, DataFrame]], parallelism: int) -> DataFrame:
-    """Fit one forest per fold (several Spark jobs at once) and union the out-of-fold scores."""
+def fold_scores(
+    folds: list[tuple[str, DataFrame, DataFrame]], parallelism: int = 5, features: Sequence[str] = S.MODEL_FEATURES
+) -> DataFrame:
+    """Fit one forest per fold of (name, train, test), several at once, and union the out-of-fold scores."""
 
     def run(fold):
         name, train, test = fold
-        model = fit_forest(train)
+        model = fit_forest(train, features)
         return score(model, test, ["team_id", "season", S.LABEL]).withColumn("fold", F.lit(name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -317,7 +320,7 @@ def leave_one_season_out(labelled: DataFrame, parallelism: int = 5) -> DataFrame
     folds = []
     for s in real_seasons(labelled):
         folds.append((s, labelled.where(F.col("season") != s), labelled.where(F.col("season") == s)))
-    scores = _fold_scores(labelled, folds, parallelism)
+    scores = fold_scores(folds, parallelism)
     per = exact_auc(scores, S.LABEL, PROBABILITY, by=["fold"]).select(
         F.col("fold").alias("season"),
         (F.col("positives") + F.col("negatives")).alias("test_rows"),
@@ -342,7 +345,7 @@ def rolling_origin(labelled: DataFrame, parallelism: int = 5) -> DataFrame:
     for s in seasons[1:]:
         train = labelled.where(base < F.lit(s))
         folds.append((s, train, labelled.where(F.col("season") == s)))
-    scores = _fold_scores(labelled, folds, parallelism)
+    scores = fold_scores(folds, parallelism)
     per = exact_auc(scores, S.LABEL, PROBABILITY, by=["fold"])
     counts = labelled.withColumn("_base", base).groupBy("_base").agg(F.count(F.lit(1)).alias("_n"))
     cumulative = counts.withColumn(
@@ -368,17 +371,23 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     return rolling_origin(PF.labelled(spark, root))
 
 
+REG_FEATURES = [f"{S.REG_PREFIX}{m}" for m in S.MODEL_FEATURES]
+
+
+def complete_regular_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast table's teams that have all regular-season metrics, built once and kept."""
+    table = PF.regular_playoff_features_query(spark, root)
+    return stable(C.drop_incomplete(table.select(*S.ID_COLUMNS, *[f"{S.REG_PREFIX}{m}" for m in S.METRICS], S.LABEL)))
+
+
 def regular_season_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the latest season's deep runs from regular-season metrics alone, trained on earlier seasons."""
-    table = PF.regular_playoff_features_query(spark, root)
-    reg_features = [f"{S.REG_PREFIX}{m}" for m in S.MODEL_FEATURES]
-    reg_metrics = [f"{S.REG_PREFIX}{m}" for m in S.METRICS]
-    complete = stable(C.drop_incomplete(table.select(*S.ID_COLUMNS, *reg_metrics, S.LABEL)))
+    complete = complete_regular_rows(spark, root)
     latest = complete.agg(F.max("season").alias("_latest"))
     marked = complete.crossJoin(F.broadcast(latest))
     train = marked.where(F.col("season") < F.col("_latest"))
     test = marked.where(F.col("season") == F.col("_latest"))
-    model = fit_forest(train, features=reg_features)
+    model = fit_forest(train, features=REG_FEATURES)
     scored = score(model, test, ["team_id", "team_name", S.LABEL])
     return rank_scores(
         scored.select(
@@ -389,3 +398,33 @@ def regular_season_forecast(spark: SparkSession, root: str) -> DataFrame:
         ),
         "predicted_probability",
     )
+
+
+def preseason_odds(complete: DataFrame) -> DataFrame:
+    """team_id, season and probability of a deep run, each season scored by a forest trained on all earlier ones.
+
+    ``complete``: rows as ``complete_regular_rows`` gives them. The first season has no earlier one and gets no scores.
+    """
+    seasons = real_seasons(complete)
+    folds = [(s, complete.where(F.col("season") < s), complete.where(F.col("season") == s)) for s in seasons[1:]]
+    if not folds:
+        return complete.limit(0).select("team_id", "season", F.lit(0.0).alias(PROBABILITY))
+    return fold_scores(folds, features=REG_FEATURES).select("team_id", "season", PROBABILITY)
+
+
+def judged_series(series: DataFrame, odds: DataFrame) -> DataFrame:
+    """Both teams' odds next to every series, the team that they favour, and whether it won."""
+    sides = [
+        odds.select(F.col("season").alias("SEASON"), F.col("team_id").alias(f"team_{x}"), F.col(PROBABILITY).alias(f"prob_{x}")) for x in "ab"
+    ]
+    rows = series.select("LEAGUE_ID", "SEASON", "team_a", "team_b", "winner")
+    rows = rows.join(sides[0], ["SEASON", "team_a"], "left").join(sides[1], ["SEASON", "team_b"], "left")
+    favourite = F.when(F.col("prob_a") > F.col("prob_b"), F.col("team_a")).when(F.col("prob_b") > F.col("prob_a"), F.col("team_b"))
+    return rows.select(
+        "LEAGUE_ID", "SEASON", "team_a", "team_b", "prob_a", "prob_b", favourite.alias("favourite"), "winner", (favourite == F.col("winner")).alias("favourite_won")
+    )
+
+
+def series_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every playoff series with both teams' odds as known before the playoffs, and whether the favourite won."""
+    return judged_series(series_results(spark, root), stable(preseason_odds(complete_regular_rows(spark, root))))

@@ -15,7 +15,7 @@ from courtside.operators.players import merge_player_stats, unmatched_left
 from courtside.operators.versions import latest_versions, version_history
 from courtside.plans import features as PF
 from courtside.plans import modeling as PM
-from courtside.sources.csv import read_csv, write_csv
+from courtside.sources.csv import import_csv, read_csv, write_csv
 
 
 def test_names_are_lowered_trimmed_and_underscored_without_collapsing():
@@ -345,7 +345,7 @@ def test_positions_and_auc_hold_when_blocks_are_sampled(spark):
 
 
 def test_csv_keeps_spaces_breaks_and_marker_texts(spark, tmp_path):
-    from courtside.sources.csv import read_csv, write_csv
+    from courtside.sources.csv import import_csv, read_csv, write_csv
 
     rows = [(1, " pad "), (2, 'a, "b"'), (3, "two\nlines"), (4, "NA"), (5, ""), (6, None)]
     df = spark.createDataFrame(rows, "id int, text string")
@@ -380,3 +380,16 @@ def test_bracket_of_four_teams(spark):
         rows = bracket_progress(df, won, leagues).orderBy("round").collect()
         assert [r["teams_left"] for r in rows] == left and [r["expected_teams"] for r in rows] == [4, 2, 1]
         assert {r["bracket_complete"] for r in rows} == {left[-1] == 1}
+
+
+def test_csv_of_unknown_origin(spark, tmp_path):
+    # Made-up fields: markers in another case, with spaces or as part of a text are no nulls.
+    text = 'id,n,x,note,SEASON\n1,NA,1.5,"two\nlines, ""quoted""",2001-02\n2,7,NULL," é ",2002-03\n3,,-nan,na,None\n4,8,2,N/A ,#N/A\n'
+    (tmp_path / "a.csv").write_text(text)
+    got = import_csv(spark, str(tmp_path / "a.csv"))
+    assert [t for _, t in got.dtypes] == ["bigint", "bigint", "double", "string", "string"]
+    assert sorted(map(tuple, got.collect())) == [
+        (1, None, 1.5, 'two\nlines, "quoted"', "2001-02"), (2, 7, None, " é ", "2002-03"), (3, None, None, "na", None), (4, 8, 2.0, "N/A ", None)
+    ]
+    kept = import_csv(spark, str(tmp_path / "a.csv"), null_markers=("NULL",))
+    assert {r["n"] for r in kept.collect()} == {"NA", "7", None, "8"}

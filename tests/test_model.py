@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from courtside import schema as S
 from courtside.functions.stats import exact_auc
 from courtside.plans import features as PF
+from courtside.plans import games as PG
 from courtside.plans import modeling as PM
 
 
@@ -109,3 +111,30 @@ def test_forecast_reports_are_written(spark, sf001, tmp_path):
     assert sorted(r.position for r in top) == [1, 2, 3, 4]
     assert {r.team_id for r in deep} == {r.team_id for r in ranked.where("actual = 1").collect()}
     assert auc.positives == len(deep) and 0.0 <= auc.auc <= 1.0
+
+
+def test_series_are_judged_by_odds_from_before_the_playoffs(spark, sf001):
+    rows = PM.series_forecast(spark, sf001).collect()
+    series = PG.series_results(spark, sf001).collect()
+    assert sorted((r.SEASON, r.team_a, r.team_b) for r in rows) == sorted((r.SEASON, r.team_a, r.team_b) for r in series)
+    odds = {}
+    for r in rows:
+        for team, p in ((r.team_a, r.prob_a), (r.team_b, r.prob_b)):
+            assert odds.setdefault((team, r.SEASON), p) == p and (p is None or 0 <= p <= 1)
+    first = min(r.SEASON for r in rows)
+    assert all(r.prob_a is None and r.favourite is None and r.favourite_won is None for r in rows if r.SEASON == first)
+    judged = [r.favourite_won for r in rows if r.favourite_won is not None]
+    assert len(judged) > 50 and sum(judged) > len(judged) / 2
+
+
+def test_odds_ignore_the_seasons_own_playoffs(spark, sf001):
+    rows = PM.complete_regular_rows(spark, sf001).where("season <= '2018-19'")
+    flipped = rows.withColumn(S.LABEL, F.when(F.col("season") == "2018-19", 1 - F.col(S.LABEL)).otherwise(F.col(S.LABEL)).cast("int"))
+    assert sorted(PM.preseason_odds(rows).collect()) == sorted(PM.preseason_odds(flipped).collect())
+
+
+def test_favourites_of_made_up_series(spark):
+    series = spark.createDataFrame([(1, "s", 1, 2, 1), (1, "s", 3, 4, 4), (1, "s", 5, 6, None), (1, "s", 7, 8, 7)], "LEAGUE_ID long, SEASON string, team_a long, team_b long, winner long")
+    odds = spark.createDataFrame([(1, "s", 0.6), (2, "s", 0.2), (3, "s", 0.5), (4, "s", 0.5), (5, "s", 0.1), (6, "s", 0.3), (7, "s", 0.9)], "team_id long, season string, probability double")
+    got = {r.team_a: (r.favourite, r.favourite_won) for r in PM.judged_series(series, odds).collect()}
+    assert got == {1: (1, True), 3: (None, None), 5: (6, None), 7: (None, None)}
