@@ -52,21 +52,27 @@ def _filled(rows: DataFrame, keys_of: Callable, bits: int, probes: int, again: b
                 yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(parts, pa.binary())], ["slice", "bits"])
 
     def mark(batches):
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        # All bits of a slice come one after the other, so a task holds one slice at a time.
+        own, once, twice = None, None, None
         for batch in batches:
             for k, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if k != own:
+                    if own is not None:
+                        yield full(own, twice if again else once)
+                    own, once, twice = k, np.zeros(SLICE_BITS, dtype=bool), np.zeros(SLICE_BITS if again else 0, dtype=bool)
                 at = np.frombuffer(packed.as_buffer(), dtype=np.uint32)
-                if k not in once:
-                    once[k], twice[k] = np.zeros(SLICE_BITS, dtype=bool), np.zeros(SLICE_BITS, dtype=bool)
-                twice[k][at[once[k][at]]] = True
-                twice[k][at[1:][at[1:] == at[:-1]]] = True
-                once[k][at] = True
-        for k, marks in (twice if again else once).items():
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["slice", "bits"])
+                if again:
+                    twice[at[once[at]]] = True
+                    twice[at[1:][at[1:] == at[:-1]]] = True
+                once[at] = True
+        if own is not None:
+            yield full(own, twice if again else once)
+
+    def full(k, marks):
+        return pa.RecordBatch.from_arrays([pa.array([k]), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["slice", "bits"])
 
     schema = "slice long, bits binary"
-    made = rows.mapInArrow(send, schema).repartition("slice").mapInArrow(mark, schema)
+    made = rows.mapInArrow(send, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(mark, schema)
     filled = np.zeros(max(bits, SLICE_BITS) // 8, dtype=np.uint8)
     for k, packed in made.toLocalIterator():
         filled[k * SLICE_BITS // 8 : (k + 1) * SLICE_BITS // 8] = np.frombuffer(packed, dtype=np.uint8)

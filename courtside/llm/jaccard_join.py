@@ -5,13 +5,14 @@ members have beside its center is stored by n-gram, and a document is compared w
 a group only if its overlap with that union can make them similar.
 
 1. Documents with equal sets count once.
-2. Each set is cut into parts by the hashes of its n-grams. There are more parts than two similar
-   sets can have differences, so similar sets have an equal part. A Bloom filter of the parts'
-   signatures seen before leaves only those that may occur again.
-3. Documents that share a part form a group. Its center is the one that shares most. Each is compared
+2. Each set is cut into parts by the hashes of its n-grams, so many that similar sets have more than half of them in common. A
+   document of which fewer parts occur elsewhere has no partner. For the others, only the rarest parts that a partner can't all lack
+   count, so passages that many documents share bring none together. A Bloom filter of one bit for each byte of text
+   leaves out most parts that occur once; past its greatest size more of them are counted exactly instead.
+3. Documents that share such a part form a group. Its center is the one that shares most. Each is compared
    with the center, and those that are similar to it are connected without comparing them in pairs.
 4. For the others, the n-grams by which members differ from the center are the rows of the matrix.
-   They bound the overlap, and only pairs that can be similar are compared.
+   They bound the overlap, and only pairs that share one of the rarest differences are compared.
 
 No similar pair is missed: it shares a part, so both are compared with one center in step 3, and unless
 both are similar to it, step 4 meets them.
@@ -25,11 +26,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
-from courtside.llm.filters import maybe_repeated, seen_again
+from courtside.llm.filters import SLICE_BITS, maybe_repeated, seen_again
 from courtside.llm.tables import written
 from courtside.llm.words import Texts, mix, pieces, windows
 
@@ -59,9 +60,8 @@ class Parts:
     """How sets are cut, for sets that are similar if their Jaccard similarity is at least ``percent`` / 100.
 
     Two sets are compared in the size class of the larger one, so a set is also cut for the class of
-    its largest partner. With at most d differences, d + 1 + 2m parts hold at least 2m + 1 equal ones,
-    and each set may leave out its m smallest parts, which tell little. With d = 1, one set is the
-    other without one n-gram at most, and the signatures are the set and the set without each.
+    its largest partner. Similar sets of a class have at most d differences. Each of them changes one part, so of
+    2d + 1 parts at least d + 1 are equal. The d + 1 rarest parts of each set then include one that both have.
     """
 
     def __init__(self, percent: int, largest: int = 1 << 40):
@@ -70,56 +70,47 @@ class Parts:
             bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_RATIO)))
         self.bounds = np.array(bounds, dtype=np.int64)
         self.differences = 2 * (self.bounds[1:] - 1) * (100 - percent) // (100 + percent)
-        self.left_out = np.where(self.differences >= 2, self.differences // 10 + 1, 0)
-        self.parts = self.differences + 1 + 2 * self.left_out
 
-    def signatures(self, owner: np.ndarray, value: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray]:
-        """Document and signature of each part, for sets as ``shingle_sets`` gives them."""
+    def signatures(self, owner: np.ndarray, value: np.ndarray, docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Signatures of all parts, how many each cut has, and the document of each cut, for sets as ``shingle_sets`` gives them."""
         size = np.bincount(owner, minlength=docs)
         low = np.searchsorted(self.bounds, size, side="right") - 1
         high = np.searchsorted(self.bounds, size * 100 // self.percent, side="right") - 1
-        out = []
+        signs, sizes, whose = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for step in range(int((high - low).max(initial=0)) + 1):
-            own = (size > 0) & (low + step <= high)
-            kind = np.minimum(low + step, high)
-            one = own & (self.differences[kind] == 1)
-            out += [self._cut(owner, value, own & ~one, kind), self._without_one(owner, value, one, kind, docs)]
-        who, sign = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        return who, sign
-
-    def _without_one(self, owner, value, own, kind, docs):
-        chosen = own[owner]
-        owner, value = owner[chosen], mix(value[chosen])
-        total = np.zeros(docs, dtype=np.uint64)
-        np.add.at(total, owner, value)
-        whole = np.flatnonzero(own)
-        who = np.concatenate([whole, owner])
-        return who, mix(np.concatenate([total[whole], total[owner] - value]) + kind[who].astype(np.uint64))
-
-    def _cut(self, owner, value, own, kind):
-        chosen = own[owner]
-        owner, value = owner[chosen], value[chosen]
-        if not len(owner):
-            return owner, value
-        parts = self.parts[kind]
-        part = ((value >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        begin = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(part) != 0)]))
-        count = np.diff(np.append(begin, len(owner)))
-        who, part, total = owner[begin], part[begin], np.add.reduceat(mix(value), begin)
-        docs, first, filled = np.unique(who, return_index=True, return_counts=True)
-        empty = parts[docs] - filled
-        # parts of a set by size, then place; empty ones come first and are left out first
-        order = np.lexsort((part, count, who))
-        rank = np.arange(len(who)) - np.repeat(first, filled) + np.repeat(empty, filled)
-        kept = order[rank >= self.left_out[kind[who]]]
-        signs = mix(total[kept] + mix((kind[who[kept]] * (1 << 32) + part[kept]).astype(np.uint64)))
-        who = who[kept]
-        for k in np.flatnonzero(empty > self.left_out[kind[docs]]).tolist():
-            full = part[first[k] : first[k] + filled[k]]
-            more = np.setdiff1d(np.arange(parts[docs[k]]), full)[self.left_out[kind[docs[k]]] :]
-            signs = np.concatenate([signs, mix((kind[docs[k]] * (1 << 32) + more).astype(np.uint64))])
-            who = np.concatenate([who, np.full(len(more), docs[k])])
-        return who, signs
+            own = np.flatnonzero((size > 0) & (low + step <= high))
+            parts = np.zeros(docs, dtype=np.int64)
+            parts[own] = 2 * self.differences[(low + step)[own]] + 1
+            first = np.cumsum(parts) - parts
+            chosen = parts[owner] > 0
+            mine, grams = owner[chosen], value[chosen]
+            part = ((grams >> np.uint64(32)) * parts[mine].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            total = np.zeros(parts.sum(), dtype=np.uint64)
+            np.add.at(total, first[mine] + part, mix(grams))
+            number = np.arange(len(total)) - np.repeat(first, parts)
+            signs.append(mix(total + mix((np.repeat(low + step, parts) * (1 << 40) + number).astype(np.uint64))))
+            sizes.append(parts[own])
+            whose.append(own)
+        return np.concatenate(signs), np.concatenate(sizes), np.concatenate(whose)
+
+
+def _rare_parts(signs: np.ndarray, kept: np.ndarray, sizes: np.ndarray, whose: np.ndarray, docs: int) -> pa.Array:
+    """For each document, its cuts that may have a partner: parts that may occur again, and how many of the rarest of them count.
+
+    A part that occurs nowhere else is among the rarest. A cut with more of these than similar sets have differences has no partner.
+    """
+    cut = np.repeat(np.arange(len(sizes)), sizes)
+    found = np.bincount(cut[kept], minlength=len(sizes))
+    room = sizes // 2 + 1 - (sizes - found)
+    order = np.argsort(whose, kind="stable")
+    order = order[room[order] > 0]
+    place = np.full(len(sizes), -1)
+    place[order] = np.arange(len(order))
+    at = np.flatnonzero(kept & (place[cut] >= 0))
+    at = at[np.argsort(place[cut[at]], kind="stable")]
+    cuts = pa.StructArray.from_arrays([pa.array(room[order].astype(np.int32)), _lists(place[cut[at]], signs[at], len(order))], ["room", "signs"])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(whose[order], minlength=docs))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), cuts)
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, docs: int) -> pa.Array:
@@ -135,46 +126,47 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.withColumn("near", 100 * F.col("common") >= percent * union)
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits: int = 1 << 28) -> DataFrame:
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits: int = 1 << 31) -> DataFrame:
     """For every document: ``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links.
 
     Documents are linked if the Jaccard similarity of their n-gram sets is at least ``percent`` / 100.
-    ``filter_bits``: size of each Bloom filter, 32 MB by default and a power of two.
+    ``filter_bits``: the greatest size of each Bloom filter, 256 MB by default and a power of two.
     """
     parts = Parts(percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def keys_of(batch):
         for _, _, part in pieces(batch.column(1)):
-            yield parts.signatures(*shingle_sets(part, n), len(part))[1]
+            yield parts.signatures(*shingle_sets(part, n), len(part))[0]
 
-    again = seen_again(texts, keys_of, filter_bits, 1)
+    length = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = min(max(1 << int(length).bit_length(), SLICE_BITS), filter_bits)
+    again = seen_again(texts, keys_of, bits, 1)
 
     def sign(batches):
         for batch in batches:
             for low, high, part in pieces(batch.column(1)):
                 owner, grams = shingle_sets(part, n)
-                who, signs = parts.signatures(owner, grams, len(part))
-                kept = maybe_repeated(again.value, signs, filter_bits, 1)
-                who, signs = who[kept], signs[kept]
-                order = np.argsort(who, kind="stable")
+                signs, cut_sizes, whose = parts.signatures(owner, grams, len(part))
+                cuts = _rare_parts(signs, maybe_repeated(again.value, signs, bits, 1), cut_sizes, whose, len(part))
                 prints = np.zeros((2, len(part)), dtype=np.uint64)
                 np.add.at(prints[0], owner, mix(grams))
                 np.add.at(prints[1], owner, mix(grams ^ np.uint64(0x5851F42D4C957F2D)))
                 sizes = np.bincount(owner, minlength=len(part)).astype(np.int64)
                 values = [batch.column(0).slice(low, high - low), pa.array(sizes), *(pa.array(x.view(np.int64)) for x in prints)]
-                yield pa.RecordBatch.from_arrays([*values, _lists(who[order], signs[order], len(part))], ["doc_id", "n_shingles", "print1", "print2", "signs"])
+                yield pa.RecordBatch.from_arrays([*values, cuts], ["doc_id", "n_shingles", "print1", "print2", "cuts"])
 
-    signed = texts.mapInArrow(sign, "doc_id long, n_shingles long, print1 long, print2 long, signs array<long>")
+    signed = texts.mapInArrow(sign, "doc_id long, n_shingles long, print1 long, print2 long, cuts array<struct<room:int,signs:array<long>>>")
     signed = written(signed, "signed-sets")
     prints = ["n_shingles", "print1", "print2"]
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
     firsts = written(usable.groupBy(*prints).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
 
     distinct = usable.join(firsts.select(*prints, F.col("first").alias("doc_id")), ["doc_id", *prints], "left_semi")
-    each = distinct.select("doc_id", F.explode("signs").alias("sign"))
+    each = distinct.select("doc_id", F.posexplode("cuts").alias("cut", "parts")).select("doc_id", "cut", "parts.room", F.size("parts.signs").alias("parts"), F.explode("parts.signs").alias("sign"))
     shared = each.groupBy("sign").agg(F.count("*").alias("n")).filter("n > 1")
-    hits = written(each.join(written(shared, "shared-parts"), "sign"), "part-hits")
+    found = each.join(written(shared, "shared-parts"), "sign")
+    hits = written(_rarest(found, ["doc_id", "cut"], "sign", "parts").select("doc_id", "sign", "n"), "part-hits")
     known = hits.join(hits.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
     centers = known.groupBy("sign").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("center"))
     stars = hits.join(centers, "sign").filter("doc_id <> center").select(F.col("doc_id").alias("a"), F.col("center").alias("b"))
@@ -202,24 +194,32 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits:
     return found.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
 
 
+def _rarest(rows: DataFrame, of: list[str], key: str, total: str) -> DataFrame:
+    """The ``room`` rarest keys of each ``of``, by their count ``n``. Of its ``total`` keys, those without a row are the rarest."""
+    own = Window.partitionBy(*of)
+    rank = F.row_number().over(own.orderBy("n", key)) + F.col(total) - F.count("*").over(own)
+    return rows.withColumn("rank", rank).filter("rank <= room").drop("rank")
+
+
 def _links_beside_centers(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs (a, b) with a common center to which at least one of them isn't similar.
 
-    If x is not similar to the center c, and y differs from c by d n-grams, then x and y can only be
-    similar if x differs from c by more than (d + (|c| - |y|) * (100 - p) / (100 + p)) / 2 of these too.
-    All but that many of them, and one more, therefore include one that x has.
+    Let x differ from the center by d n-grams, and be its excess d - |x| * (100 - p) / (100 + p). Two members are similar if
+    they share half the sum of their excesses of these differences. So the one with the smaller excess shares at least its own,
+    and all but that many of its differences, and one more, include one that both have. The rarest in the group are asked for.
     """
+    one, other = 100 + percent, 100 - percent
     d = F.size("added") + F.size("lost")
-    common = F.floor((d * (100 + percent) + (F.col("size_b") - F.col("size_a")) * (100 - percent)) / (2 * (100 + percent))) + 1
     own = stars.join(groups, F.col("a") == F.col("id"), "left").withColumn("group", F.coalesce("component", "a"))
-    matrix = own.select("a", F.col("b").alias("center"), "group", "near", (d - common + 1).alias("asked"), F.posexplode(F.concat("added", "lost")).alias("at", "gram"))
-    matrix = written(matrix.withColumn("asked", F.col("at") < F.col("asked")).filter("asked or not near").drop("at"), "gram-groups")
-    key = ["center", "gram"]
-    mixed = matrix.groupBy(*key).agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("asked").alias("any")).filter("any and low < high")
-    opened = written(matrix.join(mixed.select(*key), key, "left_semi"), "opened-groups")
-    asks = opened.filter("asked").select(*key, F.col("a").alias("x"), F.col("group").alias("own"))
-    others = opened.filter("not near").select(*key, F.col("a").alias("y"), "group")
-    pairs = asks.join(others, key).filter(F.col("own") != F.col("group"))
+    own = own.withColumn("d", d).withColumn("excess", F.col("d") * one - F.col("size_a") * other)
+    least = F.ceil((F.col("excess") + F.greatest("excess", F.col("size_b") * other)) / (2 * one))
+    matrix = own.select("a", F.col("b").alias("center"), "group", "near", "excess", "d", (F.col("d") - least + 1).alias("room"), F.explode(F.concat("added", "lost")).alias("gram"))
+    matrix, key = written(matrix, "gram-groups"), ["center", "gram"]
+    mixed = matrix.groupBy(*key).agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.min("near").alias("close"))
+    opened = written(matrix.join(mixed.filter("low < high and not close").select(*key, "n"), key), "opened-groups")
+    asks = _rarest(opened, ["a", "center"], "gram", "d").select(*key, F.col("a").alias("x"), F.col("group").alias("own"), F.col("excess").alias("least"))
+    others = opened.filter("not near").select(*key, F.col("a").alias("y"), "group", "excess")
+    pairs = asks.join(others, key).filter("own <> group and least <= excess")
     pairs = written(pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "opened-pairs")
     return _compared(pairs, sets, percent).filter("near").select("a", "b")
 

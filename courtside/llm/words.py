@@ -2,7 +2,7 @@
 
 Words are runs of anything but ASCII white space, compared with A-Z lower-cased. Every position
 is found and hashed with numpy on the raw UTF-8 bytes, so no Python string is made per word.
-Work goes through a batch in pieces of a few megabytes; a longer document is one piece.
+Work goes through a batch in pieces of half a megabyte; a longer document is one piece.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
