@@ -60,10 +60,15 @@ def _is_name(word: Column) -> Column:
     return word < UNIT
 
 
+def _hash(words: str, i: Column, size: int) -> Column:
+    return F.xxhash64(*[F.get(words, i + k) for k in range(size)], F.lit(size))
+
+
 def _windows(size: int) -> Column:
     def window(i: Column) -> Column:
-        own = F.xxhash64(*[F.get("template", i + k) for k in range(size)], F.lit(size))
         slots = F.filter(F.slice("words", i + 1, size), lambda w: w < ":")
+        # A list of numbers has no template of its own, so it only matches the same numbers.
+        own = F.when(F.size(slots) < size, _hash("template", i, size)).otherwise(_hash("words", i, size))
         return F.struct(i.alias("at"), own.alias("window"), own.alias("match"), slots.alias("slots"))
 
     return F.transform(F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)), window)

@@ -225,14 +225,15 @@ def _links_beside_centers(stars: DataFrame, groups: DataFrame, sets: DataFrame,
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are similar to another one: the least ``doc_id`` of each group stays, once.
+    """The documents without those that are similar to another one: the least ``doc_id`` of each group stays, once, with the first of its texts.
 
     Rows without a ``doc_id`` all stay.
     """
     groups = written(similar_groups(docs, n, percent).filter("doc_id is not null").select("doc_id", "component_id"), "similar-groups")
     rows = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
-    again = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    order = Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct(*docs.columns)))
+    again = rows.join(repeated, "doc_id", "left_semi").withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place")
     return rows.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
 
 

@@ -93,10 +93,10 @@ class ByteNetwork:
 
 
 def trained_network(labelled: DataFrame, sample_rows: int, window_limit: int = 8) -> ByteNetwork | None:
-    """Learn from at most about ``sample_rows`` rows (``text``, ``lang``), and ``window_limit`` windows of each, drawn evenly."""
+    """Learn from at most about ``sample_rows`` rows (``doc_id``, ``text``, ``lang``), and ``window_limit`` windows of each, drawn evenly."""
     rows = labelled.filter("lang is not null and text is not null")
     total = rows.count()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
+    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(min(1.0, sample_rows / max(total, 1)) * (1 << 30))
 
     def cut(batches):
         for batch in batches:
@@ -121,7 +121,7 @@ def trained_network(labelled: DataFrame, sample_rows: int, window_limit: int = 8
 
 def predict_languages(docs: DataFrame, learn: Column, sample_rows: int = 8_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for all rows, after learning from those that ``learn`` picks."""
-    network = trained_network(docs.filter(learn).select("text", "lang"), sample_rows)
+    network = trained_network(docs.filter(learn).select("text", "lang", "doc_id"), sample_rows)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def guess(column: pa.Array) -> pa.Array:

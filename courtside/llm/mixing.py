@@ -121,7 +121,8 @@ def mix_sources(
 
 def mixture(docs: DataFrame) -> DataFrame:
     """The rows of the mix: every document as often as it is taken."""
-    return mix_sources(docs).withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

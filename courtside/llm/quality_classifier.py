@@ -114,14 +114,14 @@ def learned_scorer(docs: DataFrame, sample_rows: int) -> np.ndarray:
                 lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in ((flat % FEATURES).astype(np.int32), share.astype(np.float32))]
                 yield pa.RecordBatch.from_arrays([pa.array(_pattern(part)), *lists], ["pattern", "feature", "share"])
 
-    texts = docs.select("text").filter("text is not null")
+    texts = docs.select("text", "doc_id").filter("text is not null")
     counted = texts.mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
     counted = counted.sort("pattern").toArrow()  # at most 3 ** RULES rows
     if not len(counted):
         return np.zeros(FEATURES + 1)
     patterns, n = (x.to_numpy() for x in counted.columns)
     chance, _ = good_chances(patterns, n)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, sample_rows / n.sum()) * (1 << 30))
+    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(min(1.0, sample_rows / n.sum()) * (1 << 30))
     sample = texts.filter(drawn).mapInArrow(features, "pattern long, feature array<int>, share array<float>").toArrow()
     if not len(sample):
         return np.zeros(FEATURES + 1)

@@ -158,8 +158,8 @@ def verdicts(docs: DataFrame, width: float = 6.0, min_rows: int = 200) -> DataFr
 
 def accepted(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep."""
-    counts = written(measured(docs), "quality-counts")
-    return verdicts(counts).filter("kept").select(docs.columns)
+    rows = measured(docs.select(F.struct("*").alias("row"), "lang", "source", "text")).drop("text")
+    return verdicts(written(rows, "quality-counts")).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

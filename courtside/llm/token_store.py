@@ -38,19 +38,23 @@ from courtside.session import new_run_dir
 NO_ID = -(2**63)
 MANIFEST = "file string, first_id long, documents long, ids long"
 
-# White space of the byte-level pre-tokenizer, which never joins what these pieces separate.
+# White space and closing marks of the byte-level pre-tokenizer, which never joins what these pieces separate.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECES = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+_MARKS = f"[.,;:!?]+(?![^{_WS}])"
+_PIECES = re.compile(f" ?[^\\W_]+(?={_MARKS})|{_MARKS}| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that remembers the ids of up to ``keep`` words."""
+    """A byte-level BPE tokenizer that remembers the ids of words.
+
+    Once ``keep`` words are known, they become the older ones, of which those that occur again are kept.
+    """
 
     def __init__(self, file: str, keep: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.keep, self.known = Tokenizer.from_file(file), keep, {}
+        self.tokenizer, self.keep, self.known, self.older = Tokenizer.from_file(file), keep, {}, {}
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.blank = re.compile(f"[{_WS}]")
@@ -73,9 +77,12 @@ class Encoder:
         """The packed ids of every text, the same as from one call of the tokenizer for each."""
         plain = [not any(s in text for s in self.special) for text in texts]
         split = [_PIECES.findall(text) if own else [] for text, own in zip(texts, plain)]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > self.keep:
-            self.known, new = {}, list(set().union(*split))
+        if len(self.known) > self.keep:
+            self.known, self.older = {}, self.known
+        lacking = set().union(*split) - self.known.keys()
+        again = lacking & self.older.keys()
+        self.known.update((x, self.older[x]) for x in again)
+        new = list(lacking - again)
         words = [x for x in new if not self.blank.match(x[-1])]
         self.known.update(zip(words, self._word_ids(words)))
         spaces = [x for x in new if self.blank.match(x[-1])]
@@ -215,6 +222,12 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
     return written(rows.mapInArrow(write, MANIFEST), "token-manifest").orderBy("first_id")
 
 
+def _numbered(doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a shard, and the number of each among rows with the same id."""
+    _, counts = np.unique(doc_ids, return_counts=True)
+    return np.sort(doc_ids), np.arange(len(doc_ids)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def stored_documents(manifest: DataFrame, folder: str) -> DataFrame:
     """Read the shards back: for every document, its place among all ids and a checksum of its own.
 
@@ -229,13 +242,12 @@ def stored_documents(manifest: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, begin in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shard = Shard(folder, name)
-                place = shard.find(shard.doc_ids)
-                repeat = np.arange(len(place)) - place
-                if (place < 0).any() or (shard.doc_ids[place] != shard.doc_ids).any():
+                asked, repeat = _numbered(shard.doc_ids)
+                place = shard.find(asked) + repeat
+                if (place < repeat).any() or (place >= len(asked)).any() or (shard.doc_ids[place] != asked).any():
                     raise ValueError(f"damaged index in {name}")
-                place = place + repeat
                 sums = np.array([zlib.crc32(shard.ids(k).astype("<u4").tobytes()) for k in place.tolist()], dtype=np.int64)
-                values = [shard.doc_ids, begin + shard.starts[place], (shard.ends - shard.starts)[place], sums]
+                values = [asked, begin + shard.starts[place], (shard.ends - shard.starts)[place], sums]
                 yield pa.RecordBatch.from_arrays([pa.array(np.asarray(v, dtype=np.int64)) for v in values], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spark = manifest.sparkSession

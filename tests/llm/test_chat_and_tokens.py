@@ -81,6 +81,21 @@ def test_keyed_access_finds_documents_and_rejects_others(spark, tmp_path, tokeni
     assert found == 1000
 
 
+def test_a_damaged_index_is_noticed(spark, tmp_path, tokenizer_file):
+    folder = f"file://{tmp_path}/store"
+    df = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    manifest = token_store.write_store(df, folder, tokenizer_file)
+    assert token_store.stored_documents(manifest, folder).count() == 50
+    name = max(manifest.collect(), key=lambda row: row["documents"])["file"]
+    at, count, kind = token_store.Shard(folder, name).parts["docs"]
+    data = bytearray((tmp_path / "store" / name).read_bytes())
+    places = np.frombuffer(bytes(data[at : at + 8 * count]), dtype=kind)
+    data[at : at + 8 * count] = np.roll(places, 1).tobytes()
+    (tmp_path / "store" / name).write_bytes(data)
+    with pytest.raises(Exception, match="damaged index"):
+        token_store.stored_documents(manifest, folder).count()
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.arange(10_000, dtype=np.uint64) * np.uint64(2**40 + 1)
     assert sorted(token_store.PerfectHash.build(keys).numbers(keys)) == list(range(10_000))

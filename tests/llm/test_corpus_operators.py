@@ -239,3 +239,27 @@ def test_line_digests_use_whole_texts(spark, tmp_path):
     out = line_dedup.documents_without_shared_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [r["kept_sha256"] for r in out] == [hashlib.sha256(x).hexdigest() for x in (b"", b"a\nb")]
     assert [r["n_lines"] for r in out] == [1, 2]
+
+
+def test_number_lists_match_only_their_own_numbers(spark):
+    items = spark.createDataFrame([(1, "Sort these: 3, 7, 12, 15, 21, 30 and 45"), (2, "3, 7, 12, 15, 21, 30, 45")], "item_id long, text string")
+    texts = ["prices 101 102 103 104 105 106 107 108 109 and more", "see 3 7 12 15 21 30 45 here", f"{prose(1, 20)} sort these: 3, 7, 12, 15, 21, 30 and 45"]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows_of(texts), SCHEMA), items)
+    assert pairs(found, "doc_id", "item_id") == [(1, 2), (2, 1)]
+
+
+def test_filters_return_rows_unchanged(odd_docs):
+    """Columns named like those that the operators add keep their values."""
+    want = {str(r) for r in odd_docs.collect()}
+    for kept in (quality_rules.accepted(odd_docs), mixing.mixture(odd_docs), jaccard_join.one_of_each_group(odd_docs)):
+        assert kept.columns == odd_docs.columns and {str(r) for r in kept.collect()} <= want
+
+
+def test_texts_of_one_template_open_few_pairs(spark, monkeypatch):
+    """Texts that share most words, yet are not similar, are hardly ever compared with each other."""
+    rnd, opened, real = np.random.default_rng(1), [], jaccard_join.written
+    monkeypatch.setattr(jaccard_join, "written", lambda df, name: (out := real(df, name), opened.append(out.count()) if name == "opened-pairs" else None)[0])
+    for size in (300, 600):
+        texts = [" ".join(f"x{rnd.integers(10**9)}" if rnd.random() < 0.08 else f"w{k}" for k in range(150 + 12 * (j == 0))) for j in range(size)]
+        assert jaccard_join.similar_groups(spark.createDataFrame(rows_of(texts), SCHEMA)).filter("doc_id <> component_id").count() == 0
+    assert max(opened) < 600
