@@ -126,6 +126,15 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.withColumn("near", 100 * F.col("common") >= percent * union)
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """Each text once, so that exact copies don't make all parts of a text look shared."""
+    print_ = [F.xxhash64("text").alias("p"), F.xxhash64("text", F.lit(1)).alias("q")]
+    prints = written(texts.filter("doc_id is not null").select("doc_id", *print_), "text-prints")
+    firsts = prints.groupBy("p", "q").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = prints.join(written(firsts, "copied-texts"), ["p", "q"]).filter("doc_id <> first").select("doc_id", "p", "q").distinct()
+    return texts.withColumns({"p": print_[0], "q": print_[1]}).join(written(later, "later-copies"), ["doc_id", "p", "q"], "left_anti").select("doc_id", "text")
+
+
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits: int = 1 << 31) -> DataFrame:
     """For every document: ``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable by links.
 
@@ -141,7 +150,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits:
 
     length = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(1 << int(length).bit_length(), SLICE_BITS), filter_bits)
-    again = seen_again(texts, keys_of, bits, 1)
+    again = seen_again(_without_copies(texts), keys_of, bits, 1)
 
     def sign(batches):
         for batch in batches:
