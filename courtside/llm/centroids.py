@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import Replaced
+from courtside.session import Replaced
 
 #: Squared distances between up to 256 components below this size fit 64 bits.
 SMALL = 1 << 26
