@@ -1,13 +1,17 @@
 """Score texts with a two-word language model whose counts lie in a log-frequency Bloom filter.
 
 A count is rounded to a level, and the filter holds its n-gram once for each level up to that one. The
-level of an n-gram is found again by probing level after level until one is missing. The filter
-is sized from the levels to store, so that a missing one is taken for present with a probability of
-``FALSE_RATE`` at most, whatever the corpus. Up to ``filter_bits`` it is broadcast. A larger one is split by
-key: each task fills one part and looks up what the texts ask of it.
+level of an n-gram is found again by probing level after level until one is missing.
 
-A word's probability mixes what follows the word before it (with absolute discounting) with how
-frequent it is at all. How much of each to take is stored for each word as a level too.
+N-grams are dealt out by their hash. Each is sent once, with its count in a piece of text, to the task that
+owns its part of the filter. This task adds up the counts and fills the part, whose size follows from the
+levels in it, so that a missing one is taken for present with a probability of ``FALSE_RATE`` at most, whatever
+the corpus. Filters of up to ``filter_bits`` are broadcast. Parts of a larger one stay in tasks, which look up what
+the texts ask of them. Both ways read the same bits and give the same scores.
+
+A word's probability mixes what follows the word before it with how frequent it is at all. The share
+of the latter falls with the count of the word before (Dirichlet smoothing), so that known and unknown
+words together never exceed a probability of 1, but for false finds in the filter.
 
 For comparison, ``base_score`` uses exact counts of single words. The most frequent words, ``head`` at most, are
 broadcast with their counts. Occurrences of all others are joined with theirs.
@@ -19,29 +23,30 @@ from, each time. An empty table gives an empty result, and further columns are i
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.filters import SLICE_BITS, maybe_repeated, positions, seen
 from courtside.llm.tables import written
 from courtside.llm.words import Texts, mix, pieces
 
 END = np.uint64(0x5D1E0F4C3B2A6978)
-DISCOUNT, STEPS, PROBES, FALSE_RATE = 0.75, 32, 3, 0.02
-#: The size of one part of a split filter.
-PART_BITS = 1 << 26
-WORD, PAIR, TAKEN = (np.uint64(x) for x in (0x1F83D9AB, 0x9B05688C, 0x510E527F))
+PROBES, FALSE_RATE = 5, 0.01
+#: A word seen n times before another weighs as much as PRIOR * n ** GROWTH draws from the frequencies of all words.
+PRIOR, GROWTH = 3.0, 0.7
+WORD, KIND = np.uint64(0x1F83D9AB), np.uint64(1)
+_PROBE = [np.uint64(pow(0x9E3779B97F4A7C15, p + 1, 2**64)) for p in range(PROBES)]
 
 _lows = [1]
 while _lows[-1] < 1 << 50:
     _lows.append(max(_lows[-1] + 1, _lows[-1] * 6 // 5))
-LOWS = np.array(_lows, dtype=np.int64)
-#: The count that stands for all of a level; level 0 is none.
-VALUES = np.concatenate([[0], (LOWS[:-1] + LOWS[1:] - 1) / 2])
+#: The least and the greatest count of each level; level 0 is none.
+LEAST = np.array([0, *_lows[:-1]], dtype=np.int64)
+MOST = np.array([0, *_lows[1:]], dtype=np.int64) - np.minimum(np.arange(len(_lows)), 1)
+#: The count that stands for all of a level.
+VALUES = (LEAST + MOST) / 2
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -49,124 +54,153 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.hashes(), texts.first[1:], END), texts.counts() + 1
 
 
-def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each token (the end token at the start of a text), and the hash of both."""
-    before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
-    return before, mix(before * np.uint64(0xD6E8FEB86659FD93) + words)
-
-
-def _up(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
-    return keys + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
+def word_keys(words: np.ndarray) -> np.ndarray:
+    """Even keys of single words."""
+    return mix(words ^ WORD) & ~KIND
 
-def _at_level(keys: np.ndarray, kind: np.uint64, level: int | np.ndarray) -> np.ndarray:
-    return _up(mix(keys ^ kind), level)
 
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """Odd keys of each token with the one before it; a text starts after an end token."""
+    before = np.concatenate([[END], words[:-1]]).astype(np.uint64)
+    return mix(before * np.uint64(0xD6E8FEB86659FD93) + words) | KIND
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``before``, ``gram``, ``n`` for words and for pairs, with the count's ``level`` and its ``value``.
 
-    ``before`` is null for words, and the first word of pairs.
-    """
+def _scaled(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """Spread hashes evenly over 0 to size - 1, in their order."""
+    return (hashes >> np.uint64(32)) * np.asarray(size, dtype=np.uint64) >> np.uint64(32)
 
-    def count(batches):
-        for batch in batches:
-            for _, _, part in pieces(batch.column(0)):
-                words, _ = tokens(part)
-                before, pairs = _pairs(words)
-                single, n1 = np.unique(words, return_counts=True)
-                double, first, n2 = np.unique(pairs, return_index=True, return_counts=True)
-                history = pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(before[first].view(np.int64))])
-                grams = pa.array(np.concatenate([single, double]).view(np.int64))
-                yield pa.RecordBatch.from_arrays([history, grams, pa.array(np.concatenate([n1, n2]))], ["before", "gram", "n"])
-
-    def levelled(batches):
-        for batch in batches:
-            level = np.searchsorted(LOWS, batch.column(2).to_numpy(), side="right")
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(level), pa.array(VALUES[level])], ["before", "gram", "n", "level", "value"])
 
-    each = texts.select("text").mapInArrow(count, "before long, gram long, n long")
-    counts = each.groupBy("before", "gram").agg(F.sum("n").alias("n"))
-    return counts.mapInArrow(levelled, "before long, gram long, n long, level long, value double")
+def _place(keys: np.ndarray, level: int, size: int | np.ndarray, probe: int) -> np.ndarray:
+    return _scaled(mix(keys + np.uint64(level * 0xA24BAED4963EE407 % 2**64)) * _PROBE[probe], size)
 
 
-def model_entries(counts: DataFrame) -> DataFrame:
-    """What the filter holds: ``gram``, ``kind`` and ``level`` of words, pairs, and what share of a word's count its known pairs take."""
-    words, pairs = counts.filter("before is null"), counts.filter("before is not null")
-    after = pairs.groupBy("before").agg(F.sum(F.col("value") - DISCOUNT).alias("taken"))
-    share = F.col("taken") / F.col("value") * (STEPS - 1)
-    shares = after.join(words.select(F.col("gram").alias("before"), "value"), "before")
-    entries = [(words, "gram", WORD, "level"), (pairs, "gram", PAIR, "level"), (shares, "before", TAKEN, F.least(F.ceil(share), F.lit(STEPS - 1)))]
-    picked = [rows.select(F.col(key).alias("gram"), F.lit(int(kind)).cast("long").alias("kind"), (F.col(x) if isinstance(x, str) else x).cast("long").alias("level")) for rows, key, kind, x in entries]
-    return reduce(DataFrame.unionByName, picked)
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[slice]]:
+    """The parts that own some ordered keys, and where the keys of each lie."""
+    owners, first = np.unique(_scaled(keys, parts), return_index=True)
+    return owners.astype(np.int64), [slice(a, b) for a, b in zip(first, [*first[1:], len(keys)])]
 
 
 def bits_needed(stored: int) -> int:
-    """The least size of a filter for so many levels that keeps to FALSE_RATE."""
-    return math.ceil(-PROBES * stored / math.log1p(-(FALSE_RATE ** (1 / PROBES))))
+    """The least size of a filter for so many levels that keeps to FALSE_RATE, in whole bytes."""
+    return max(64, -(-math.ceil(-PROBES * stored / math.log1p(-(FALSE_RATE ** (1 / PROBES)))) // 8) * 8)
 
 
-def _levels(filled: np.ndarray, bits: int, keys: np.ndarray, most: int) -> np.ndarray:
-    """The level of each key (given at level 0): the last one before the first that is missing."""
-    level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-    for k in range(1, most + 1):
-        left = left[maybe_repeated(filled, _up(keys[left], k), bits, PROBES)]
-        if not len(left):
-            break
-        level[left] = k
-    return level
+def filled(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The bytes of one part."""
+    marks = np.zeros(bits_needed(int(level.sum())), dtype=bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        keys, level = keys[level >= k], level[level >= k]
+        for probe in range(PROBES):
+            marks[_place(keys, k, len(marks), probe)] = True
+    return np.packbits(marks, bitorder="little")
 
 
 class Model:
-    """Probabilities of tokens from the filter."""
-
-    def __init__(self, filled: np.ndarray, bits: int, total: float):
-        self.filled, self.bits, self.total = filled, bits, total
-
-    def levels(self, keys: np.ndarray, kind: np.uint64, most: int = len(LOWS) - 1) -> np.ndarray:
-        distinct, back = np.unique(keys, return_inverse=True)
-        return _levels(self.filled, self.bits, _at_level(distinct, kind, 0), most)[back]
+    """Probabilities of tokens from all parts of the filter."""
+
+    def __init__(self, parts: list[np.ndarray], total: float = 1.0):
+        self.sizes = np.array([8 * len(x) for x in parts], dtype=np.uint64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bits, self.total = np.concatenate(parts), total
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key: the last one before the first that is missing."""
+        owner = _scaled(keys, len(self.sizes)).astype(np.int64)
+        level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
+        for k in range(1, len(LEAST)):
+            for probe in range(PROBES):
+                part = owner[left]
+                at = self.starts[part] + _place(keys[left], k, self.sizes[part], probe)
+                left = left[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            if not len(left):
+                break
+            level[left] = k
+        return level
 
     def log10(self, words: np.ndarray) -> np.ndarray:
-        before, pairs = _pairs(words)
-        alone = (VALUES[self.levels(words, WORD)] + 0.1) / self.total
-        taken = self.levels(before, TAKEN, STEPS - 1) / STEPS
-        found = np.where(taken > 0, VALUES[self.levels(pairs, PAIR)], 0)
-        history = np.maximum(VALUES[self.levels(before, WORD)], 1)
-        follows = np.maximum(found - DISCOUNT, 0) / history * (STEPS - 1) / STEPS
-        return np.log10(np.minimum(follows + (1 - taken) * alone, 1.0))
-
-
-def _entry_keys(batch: pa.RecordBatch):
-    gram, kind, level = (x.to_numpy() for x in batch.columns)
-    place = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1
-    yield _at_level(np.repeat(gram.view(np.uint64), level), np.repeat(kind.view(np.uint64), level), place)
+        single, back = np.unique(np.concatenate([[END], words]).astype(np.uint64), return_inverse=True)
+        word = self.levels(word_keys(single))[back]
+        pair, before = LEAST[self.levels(pair_keys(words))], MOST[word[:-1]]
+        alone = (VALUES[word[1:]] + 0.1) / self.total
+        prior = PRIOR * np.maximum(before, 1) ** GROWTH
+        return np.log10(np.where(before > 0, np.minimum((pair + prior * alone) / (before + prior), 1.0), alone))
 
 
 class Answers(Model):
-    """Probabilities of tokens from levels that were looked up for ``asked`` keys."""
+    """Probabilities of tokens from levels that were looked up for ``asked`` keys, in order."""
 
     def __init__(self, asked: np.ndarray, found: np.ndarray, total: float):
         self.asked, self.found, self.total = asked, found, total
 
-    def levels(self, keys: np.ndarray, kind: np.uint64, most: int = len(LOWS) - 1) -> np.ndarray:
-        return np.minimum(self.found[np.searchsorted(self.asked, _at_level(keys, kind, 0))], most).astype(np.int64)
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        return self.found[np.searchsorted(self.asked, keys)].astype(np.int64)
 
 
 def _asked(words: np.ndarray) -> np.ndarray:
     """All keys that the probabilities of these tokens need, in order."""
-    before, pairs = _pairs(words)
-    single = np.unique(np.concatenate([before, words]))
-    return np.unique(np.concatenate([_at_level(x, kind, 0) for x, kind in ((single, WORD), (single, TAKEN), (pairs, PAIR))]))
+    return np.unique(np.concatenate([word_keys(np.append(words, END)), pair_keys(words)]))
 
 
-def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The parts that own some ordered keys, and the first key of each. Parts are ranges of keys."""
-    return np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, in order, with the sums of their counts."""
+    keys, n = (np.concatenate(x) for x in zip(*held))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n[order], first, dtype=np.int64)
 
 
-def split_scores(docs: DataFrame, entries: DataFrame, parts: int, bits: int, total: float) -> DataFrame:
-    """``row`` and ``score`` by a filter in ``parts`` of ``bits`` each, none of which leaves its task."""
+def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
+    """One row for each filled ``part`` of the filter with its ``bits``, and one for each word: ``gram``, ``n``, ``level``."""
+
+    def count(batches):
+        for batch in batches:
+            for _, _, piece in pieces(batch.column(0)):
+                words, _ = tokens(piece)
+                keys, n = np.unique(np.concatenate([word_keys(words), pair_keys(words)]), return_counts=True)
+                owners, where = _dealt(keys, parts)
+                packed = [pa.array([x[w].tobytes() for w in where], pa.binary()) for x in (keys, n.astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays([pa.array(owners), *packed], ["part", "keys", "n"])
+
+    def finished(part, held):
+        keys, n = _added(held)
+        level = np.searchsorted(LEAST, n, side="right") - 1
+        yield pa.RecordBatch.from_pylist([{"part": part, "bits": filled(keys, level).tobytes(), "gram": None, "n": None, "level": None}], schema)
+        word = keys & KIND == 0
+        columns = [pa.nulls(word.sum(), pa.int64()), pa.nulls(word.sum(), pa.binary()), *(pa.array(x[word]) for x in (keys.view(np.int64), n, level))]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def add(batches):
+        # All rows of a part come one after the other, so a task holds one part at a time.
+        part, held, loose = None, [], 0
+        for batch in batches:
+            for k, keys, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if k != part and held:
+                    yield from finished(part, held)
+                    held, loose = [], 0
+                part = k
+                held.append((np.frombuffer(keys.as_buffer(), dtype=np.uint64), np.frombuffer(n.as_buffer(), dtype=np.uint32)))
+                loose += len(held[-1][0])
+                if loose > max(1 << 20, len(held[0][0])):
+                    held, loose = [_added(held)], 0
+        if held:
+            yield from finished(part, held)
+
+    schema = pa.schema([("part", pa.int64()), ("bits", pa.binary()), ("gram", pa.int64()), ("n", pa.int64()), ("level", pa.int64())])
+    sent = texts.select("text").mapInArrow(count, "part long, keys binary, n binary")
+    return sent.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part long, bits binary, gram long, n long, level long")
+
+
+def all_parts(counts: DataFrame, parts: int) -> list[np.ndarray]:
+    """The whole filter, fetched part by part."""
+    found = [np.zeros(8, dtype=np.uint8)] * parts
+    for part, bits in counts.filter("part is not null").select("part", "bits").toLocalIterator():
+        found[part] = np.frombuffer(bits, dtype=np.uint8)
+    return found
+
+
+def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -> DataFrame:
+    """``row`` and ``score`` by a filter none of whose parts leaves its task."""
 
     def hashed(batches):
         for batch in batches:
@@ -175,47 +209,30 @@ def split_scores(docs: DataFrame, entries: DataFrame, parts: int, bits: int, tot
                 rows = batch.column(0).slice(low, high - low)
                 yield pa.RecordBatch.from_pylist([{"piece": rows[0].as_py(), "rows": rows.to_pylist(), "sizes": sizes.tolist(), "data": own.tobytes()}])
 
-    def packed(keys, data, piece):
-        owners, first = _dealt(keys, parts)
-        cut = [x.tobytes() for x in np.split(data, first[1:])] if len(owners) else []
-        return pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), pa.array([piece] * len(owners), pa.string()), pa.array(cut, pa.binary())], ["part", "piece", "data"])
-
-    def store(batches):
-        for batch in batches:
-            gram, kind, level = (x.to_numpy() for x in batch.columns)
-            keys = _at_level(gram.view(np.uint64), kind.view(np.uint64), 0)
-            order = np.argsort(keys)
-            yield packed(keys[order], np.rec.fromarrays([keys[order], level[order]]), None)
-
     def ask(batches):
         for batch in batches:
             for piece, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys = _asked(np.frombuffer(data.as_buffer(), dtype=np.uint64))
-                yield packed(keys, keys, piece)
+                owners, where = _dealt(keys, parts)
+                cut = pa.array([keys[w].tobytes() for w in where], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([piece] * len(owners), pa.string()), cut], ["part", "piece", "data"])
 
     def answer(batches):
-        part, marks, filled = None, None, None
+        part, model = None, None
         for batch in batches:
             for owner, piece, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if owner != part:
-                    part, marks, filled = owner, np.zeros(max(bits, 8), dtype=bool), None
                 if piece is None:
-                    keys, level = np.frombuffer(data.as_buffer(), dtype=np.int64).reshape(-1, 2).T
-                    place = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1
-                    stored = _up(np.repeat(keys.view(np.uint64), level), place)
-                    for probe in range(PROBES):
-                        marks[positions(stored, bits, probe)] = True
+                    part, model = owner, Model([np.frombuffer(data.as_buffer(), dtype=np.uint8)])
                     continue
-                filled = np.packbits(marks) if filled is None else filled
-                level = _levels(filled, bits, np.frombuffer(data.as_buffer(), dtype=np.uint64), len(LOWS) - 1)
+                keys = np.frombuffer(data.as_buffer(), dtype=np.uint64)
+                level = model.levels(keys) if owner == part else np.zeros(len(keys))
                 yield pa.RecordBatch.from_pylist([{"piece": piece, "part": owner, "data": level.astype(np.uint8).tobytes()}])
 
     def score(batches):
         def scores(text, found):
             own = np.frombuffer(text["data"], dtype=np.uint64)
             model = Answers(_asked(own), np.frombuffer(b"".join(found), dtype=np.uint8), total)
-            sums = np.concatenate([[0], np.cumsum(model.log10(own))])[np.concatenate([[0], np.cumsum(text["sizes"])])]
-            return pa.RecordBatch.from_arrays([pa.array(text["rows"]), pa.array(np.diff(sums))], ["row", "score"])
+            return pa.RecordBatch.from_arrays([pa.array(text["rows"]), pa.array(_sums(model.log10(own), text["sizes"]))], ["row", "score"])
 
         text, found = None, []
         for batch in batches:
@@ -231,56 +248,62 @@ def split_scores(docs: DataFrame, entries: DataFrame, parts: int, bits: int, tot
             yield scores(text, found)
 
     texts = written(docs.select("row", "text").mapInArrow(hashed, "piece string, rows array<string>, sizes array<long>, data binary"), "hashed-texts")
-    schema = "part long, piece string, data binary"
-    both = entries.mapInArrow(store, schema).unionByName(texts.select("piece", "data").mapInArrow(ask, schema))
+    bits = counts.filter("part is not null").select("part", F.lit(None).cast("string").alias("piece"), F.col("bits").alias("data"))
+    both = bits.unionByName(texts.select("piece", "data").mapInArrow(ask, "part long, piece string, data binary"))
     answers = both.repartition("part").sortWithinPartitions("part", F.col("piece").asc_nulls_first()).mapInArrow(answer, "piece string, part long, data binary")
     back = texts.withColumn("part", F.lit(-1).cast("long")).unionByName(answers, allowMissingColumns=True)
     return back.repartition("piece").sortWithinPartitions("piece", "part").mapInArrow(score, "row string, score double")
 
 
-def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head: int = 1 << 19) -> DataFrame:
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum the values of each document's tokens."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(sizes)])])
+
+
+def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head: int = 1 << 19, part_bytes: int = 1 << 24) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
-    ``learn``: which rows to learn from. ``filter_bits``: the largest filter to broadcast, a power of two, 128 MB by default.
+    ``learn``: which rows to learn from. ``filter_bits``: the largest filter to broadcast, 128 MB by default.
+    ``part_bytes``: how much text goes into one part of the filter. A task needs about ten times as much memory;
+    more makes sense for very large corpora, where every piece of text sends a row to every part.
     """
     docs = docs.select("doc_id", "text", F.coalesce(~learn, F.lit(True)).alias("held_out"), F.expr("uuid()").alias("row"))
-    counts = written(ngram_counts(docs.filter(~F.col("held_out"))), "ngram-counts")
-    words = counts.filter("before is null")
-    levels = words.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.sum("value").alias("value")).collect()
-    distinct, total, values = (sum(r[c] for r in levels) for c in ("words", "n", "value"))
-    least, room = len(LOWS), head
+    known_texts = docs.filter(~F.col("held_out"))
+    parts = 1 + (known_texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    counts = written(count_ngrams(known_texts, parts), "ngram-counts")
+    words = counts.filter("part is null")
+    levels = words.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    distinct, total = (sum(r[c] for r in levels) for c in ("words", "n"))
+    smooth = float(sum(r["words"] * VALUES[r["level"]] for r in levels)) + 0.1 * (distinct + 1)
+    least, room = len(LEAST), head
     for row in sorted(levels, key=lambda r: -r["level"]):
         room -= row["words"]
         if room < 0:
             break
         least = row["level"]
     top = words.filter(F.col("level") >= least).select("gram", "n").sort("gram").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(tuple(x.to_numpy() for x in top.columns))
-    size, smooth = total + 0.1 * (distinct + 1), values + 0.1 * (distinct + 1)
-    stored = counts.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0] + distinct * (STEPS - 1)
-    needed = bits_needed(stored)
-    bits = max(1 << (needed - 1).bit_length(), min(SLICE_BITS, filter_bits)) if needed else SLICE_BITS
-    split = bits > filter_bits
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(tuple(x.to_numpy() for x in top.columns))
+    size = total + 0.1 * (distinct + 1)
+    split = 8 * (counts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) > filter_bits
     if split:
         docs = written(docs, "numbered-texts")
-    filled = None if split else seen(model_entries(counts), _entry_keys, bits, PROBES)
+    whole = None if split else context.broadcast(Model(all_parts(counts, parts), smooth))
     names = ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rest"]
 
     def score(batches):
-        model, (grams, n) = None if split else Model(filled.value, bits, smooth), known.value
+        model, (grams, n) = None if split else whole.value, known.value
         for batch in batches:
             for low, high, part in pieces(batch.column(1)):
                 own, sizes = tokens(part)
-                ends = np.cumsum(sizes)
-                sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], ends])])
-                own_keys = own.view(np.int64)
-                at = np.minimum(np.searchsorted(grams, own_keys), max(len(grams) - 1, 0))
-                found = grams[at] == own_keys if len(grams) else np.zeros(len(own), dtype=bool)
+                keys = word_keys(own).view(np.int64)
+                at = np.minimum(np.searchsorted(grams, keys), max(len(grams) - 1, 0))
+                found = grams[at] == keys if len(grams) else np.zeros(len(own), dtype=bool)
                 base = np.zeros(len(own))
                 base[found] = np.log10((n[at[found]] + 0.1) / size)
-                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums(~found))]).astype(np.int32)), pa.array(own_keys[~found]))
-                scores = sums(model.log10(own)) if model else np.zeros(len(sizes))
-                values = [pa.array(x) for x in (sizes, sums(found.astype(np.int64)), sums(base), scores)]
+                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(_sums(~found, sizes))]).astype(np.int32)), pa.array(keys[~found]))
+                scores = _sums(model.log10(own), sizes) if model else np.zeros(len(sizes))
+                values = [pa.array(x) for x in (sizes, _sums(found.astype(np.int64), sizes), _sums(base, sizes), scores)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(low, high - low) for k in (0, 2, 3)), *values, rest], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -290,8 +313,7 @@ def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head
     seldom = F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / size))
     others = others.groupBy("row").agg(F.count("n").alias("more"), seldom.alias("further"))
     if split:
-        part_bits = min(PART_BITS, filter_bits)
-        scored = scored.drop("score").join(split_scores(docs, model_entries(counts), -(-needed // part_bits), part_bits, smooth), "row")
+        scored = scored.drop("score").join(split_scores(docs, counts, parts, smooth), "row")
     joined = scored.join(others, "row", "left")
     return joined.select(
         "doc_id",

@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import SCHEMA, WORDS, prose, rows_of
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.llm import decontamination, jaccard_join, language_id, language_model, line_dedup, mixing
 from courtside.llm import quality_classifier, quality_rules
 from courtside.llm.components import connected_components
+from courtside.llm.words import split
 
 SPACE = "\t\n\x0b\x0c\r "
 
@@ -149,21 +151,30 @@ def test_language_model_counts_and_scores(odd_docs, head):
 
 def test_language_model_probabilities_add_up_to_one_at_most(spark):
     df = spark.createDataFrame([("a b a b a c a b c a b",), ("b c a b",)], "text string")
-    counts = language_model.ngram_counts(df)
-    filled = language_model.seen(language_model.model_entries(counts), language_model._entry_keys, 1 << 23, language_model.PROBES)
-    known = counts.filter("before is null").toPandas()
-    model = language_model.Model(filled.value, 1 << 23, known["value"].sum() + 0.1 * (len(known) + 1))
-    grams = known["gram"].to_numpy().view(np.uint64)
+    counts = language_model.count_ngrams(df, 3).cache()
+    known = counts.filter("part is null").toPandas()
+    model = language_model.Model(language_model.all_parts(counts, 3), language_model.VALUES[known["level"].astype(int)].sum() + 0.1 * (len(known) + 1))
+    grams = np.append(np.unique([language_model.tokens(split(pa.array([w])))[0][0] for w in "abc"]), language_model.END)
+    assert sorted(language_model.word_keys(grams).view(np.int64)) == sorted(known["gram"])
     for before in grams:
         ends = [model.log10(np.array([before, w], dtype=np.uint64))[1] for w in grams]
         assert 0.3 < sum(10**x for x in ends) <= 1.001
 
 
-def test_language_model_filter_grows_with_the_corpus(spark):
-    df = spark.createDataFrame(rows_of([prose(k, 200) for k in range(40)]), SCHEMA).repartition(3)
-    scores = lambda bits: {r["doc_id"]: r["score"] for r in language_model.score_texts(df, F.col("doc_id") % 4 != 0, filter_bits=bits).collect()}
-    whole, split = scores(1 << 23), scores(1 << 12)
-    assert whole.keys() == split.keys() and all(abs(split[k] / whole[k] - 1) < 0.05 for k in whole)
+def test_language_model_scores_alike_with_a_broadcast_and_a_split_filter(spark, odd_docs):
+    df = spark.createDataFrame(rows_of([prose(k, 200) for k in range(40)], first_id=1000), SCHEMA).unionByName(odd_docs).repartition(3)
+    scores = lambda bits: sorted((str(r["doc_id"]), round(r["score"], 6)) for r in language_model.score_texts(df, F.col("doc_id") % 4 != 0, filter_bits=bits, part_bytes=1 << 12).collect())
+    assert scores(1 << 23) == scores(1 << 10)
+
+
+def test_language_model_counts_hold_in_the_filter():
+    rng = np.random.default_rng(3)
+    keys, n = np.unique(rng.integers(0, 2**63, 20000, dtype=np.uint64)), rng.zipf(1.8, 20000)
+    level = np.searchsorted(language_model.LEAST, np.minimum(n, 10**9), side="right") - 1
+    model = language_model.Model([language_model.filled(keys, level)])
+    found = model.levels(keys)
+    assert (found >= level).all() and (found > level).mean() < 0.02
+    assert (model.levels(rng.integers(2**63, 2**64, 20000, dtype=np.uint64)) > 0).mean() < 0.02
 
 
 def test_language_model_knows_pairs_seen_once(spark):
