@@ -1,7 +1,7 @@
 """Score texts with a two-word language model whose counts lie in a log-frequency Bloom filter.
 
 A count is rounded to a level, and the filter holds its n-gram once for each level up to that one. The
-level of an n-gram is found again by probing level after level until one is missing.
+level of an n-gram is found again by probing for higher and higher levels until one is missing.
 
 N-grams are dealt out by their hash. Each is sent once, with its count in a piece of text, to the task that
 owns its part of the filter. This task adds up the counts and fills the part, whose size follows from the
@@ -70,8 +70,8 @@ def _scaled(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)) * np.asarray(size, dtype=np.uint64) >> np.uint64(32)
 
 
-def _place(keys: np.ndarray, level: int, size: int | np.ndarray, probe: int) -> np.ndarray:
-    return _scaled(mix(keys + np.uint64(level * 0xA24BAED4963EE407 % 2**64)) * _PROBE[probe], size)
+def _at_level(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return mix(keys + level.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[slice]]:
@@ -85,42 +85,57 @@ def bits_needed(stored: int) -> int:
     return max(64, -(-math.ceil(-PROBES * stored / math.log1p(-(FALSE_RATE ** (1 / PROBES)))) // 8) * 8)
 
 
-def filled(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+def filled(keys: np.ndarray, level: np.ndarray) -> bytes:
     """The bytes of one part."""
     marks = np.zeros(bits_needed(int(level.sum())), dtype=bool)
     for k in range(1, int(level.max(initial=0)) + 1):
         keys, level = keys[level >= k], level[level >= k]
-        for probe in range(PROBES):
-            marks[_place(keys, k, len(marks), probe)] = True
-    return np.packbits(marks, bitorder="little")
+        mixed = _at_level(keys, np.full(len(keys), k))
+        for probe in _PROBE:
+            marks[_scaled(mixed * probe, len(marks))] = True
+    return np.packbits(marks, bitorder="little").tobytes()
 
 
 class Model:
-    """Probabilities of tokens from all parts of the filter."""
+    """Probabilities of tokens from parts of the filter: their sizes in bytes, and all their bytes."""
 
-    def __init__(self, parts: list[np.ndarray], total: float = 1.0):
-        self.sizes = np.array([8 * len(x) for x in parts], dtype=np.uint64)
+    def __init__(self, sizes: list[int], data: bytes | pa.Buffer, total: float = 1.0):
+        self.sizes = np.array(sizes, dtype=np.uint64) * np.uint64(8)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits, self.total = np.concatenate(parts), total
+        self.bits, self.total = np.frombuffer(data, dtype=np.uint8), total
+
+    def holds(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Whether each key reaches a level."""
+        part = _scaled(keys, len(self.sizes)).astype(np.int64)
+        starts, sizes, left = self.starts[part], self.sizes[part], np.arange(len(keys))
+        mixed = _at_level(keys, level)
+        for probe in _PROBE:
+            at = (starts[left] + _scaled(mixed[left] * probe, sizes[left])).astype(np.int64)
+            left = left[self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+        found = np.zeros(len(keys), dtype=bool)
+        found[left] = True
+        return found
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key: the last one before the first that is missing."""
-        owner = _scaled(keys, len(self.sizes)).astype(np.int64)
-        level, left = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
-        for k in range(1, len(LEAST)):
-            for probe in range(PROBES):
-                part = owner[left]
-                at = self.starts[part] + _place(keys[left], k, self.sizes[part], probe)
-                left = left[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            if not len(left):
-                break
-            level[left] = k
-        return level
+        """The level of each key: probe in steps that double until a level is missing, then halve the last step."""
+        level, step = np.zeros(len(keys), dtype=np.int64), np.ones(len(keys), dtype=np.int64)
+        left, width = np.arange(len(keys)), 1
+        while len(left):
+            step[left] = width
+            left = left[self.holds(keys[left], level[left] + width)]
+            level[left] += width
+            width *= 2
+        while width > 1:
+            width //= 2
+            left = np.flatnonzero(step > width)
+            level[left[self.holds(keys[left], level[left] + width)]] += width
+        return np.minimum(level, len(LEAST) - 1)
 
     def log10(self, words: np.ndarray) -> np.ndarray:
         single, back = np.unique(np.concatenate([[END], words]).astype(np.uint64), return_inverse=True)
         word = self.levels(word_keys(single))[back]
-        pair, before = LEAST[self.levels(pair_keys(words))], MOST[word[:-1]]
+        pairs, again = np.unique(pair_keys(words), return_inverse=True)
+        pair, before = LEAST[self.levels(pairs)[again]], MOST[word[:-1]]
         alone = (VALUES[word[1:]] + 0.1) / self.total
         prior = PRIOR * np.maximum(before, 1) ** GROWTH
         return np.log10(np.where(before > 0, np.minimum((pair + prior * alone) / (before + prior), 1.0), alone))
@@ -165,7 +180,7 @@ def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
     def finished(part, held):
         keys, n = _added(held)
         level = np.searchsorted(LEAST, n, side="right") - 1
-        yield pa.RecordBatch.from_pylist([{"part": part, "bits": filled(keys, level).tobytes(), "gram": None, "n": None, "level": None}], schema)
+        yield pa.RecordBatch.from_pylist([{"part": part, "bits": filled(keys, level), "gram": None, "n": None, "level": None}], schema)
         word = keys & KIND == 0
         columns = [pa.nulls(word.sum(), pa.int64()), pa.nulls(word.sum(), pa.binary()), *(pa.array(x[word]) for x in (keys.view(np.int64), n, level))]
         yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -191,12 +206,12 @@ def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
     return sent.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part long, bits binary, gram long, n long, level long")
 
 
-def all_parts(counts: DataFrame, parts: int) -> list[np.ndarray]:
-    """The whole filter, fetched part by part."""
-    found = [np.zeros(8, dtype=np.uint8)] * parts
+def all_parts(counts: DataFrame, parts: int) -> tuple[list[int], bytes]:
+    """The whole filter, fetched part by part: the size of each and all bytes, which workers load without a copy."""
+    found = [bytes(8)] * parts
     for part, bits in counts.filter("part is not null").select("part", "bits").toLocalIterator():
-        found[part] = np.frombuffer(bits, dtype=np.uint8)
-    return found
+        found[part] = bytes(bits)
+    return [len(x) for x in found], b"".join(found)
 
 
 def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -> DataFrame:
@@ -222,7 +237,7 @@ def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -
         for batch in batches:
             for owner, piece, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 if piece is None:
-                    part, model = owner, Model([np.frombuffer(data.as_buffer(), dtype=np.uint8)])
+                    part, model = owner, Model([len(data.as_buffer())], data.as_buffer())
                     continue
                 keys = np.frombuffer(data.as_buffer(), dtype=np.uint64)
                 level = model.levels(keys) if owner == part else np.zeros(len(keys))
@@ -260,7 +275,7 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(sizes)])])
 
 
-def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head: int = 1 << 19, part_bytes: int = 1 << 24) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head: int = 1 << 19, part_bytes: int = 1 << 23) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     ``learn``: which rows to learn from. ``filter_bits``: the largest filter to broadcast, 128 MB by default.
@@ -288,11 +303,11 @@ def score_texts(docs: DataFrame, learn: Column, filter_bits: int = 1 << 30, head
     split = 8 * (counts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) > filter_bits
     if split:
         docs = written(docs, "numbered-texts")
-    whole = None if split else context.broadcast(Model(all_parts(counts, parts), smooth))
+    whole = None if split else context.broadcast(all_parts(counts, parts))
     names = ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rest"]
 
     def score(batches):
-        model, (grams, n) = None if split else whole.value, known.value
+        model, (grams, n) = None if split else Model(*whole.value, smooth), known.value
         for batch in batches:
             for low, high, part in pieces(batch.column(1)):
                 own, sizes = tokens(part)

@@ -153,7 +153,7 @@ def test_language_model_probabilities_add_up_to_one_at_most(spark):
     df = spark.createDataFrame([("a b a b a c a b c a b",), ("b c a b",)], "text string")
     counts = language_model.count_ngrams(df, 3).cache()
     known = counts.filter("part is null").toPandas()
-    model = language_model.Model(language_model.all_parts(counts, 3), language_model.VALUES[known["level"].astype(int)].sum() + 0.1 * (len(known) + 1))
+    model = language_model.Model(*language_model.all_parts(counts, 3), language_model.VALUES[known["level"].astype(int)].sum() + 0.1 * (len(known) + 1))
     grams = np.append(np.unique([language_model.tokens(split(pa.array([w])))[0][0] for w in "abc"]), language_model.END)
     assert sorted(language_model.word_keys(grams).view(np.int64)) == sorted(known["gram"])
     for before in grams:
@@ -171,7 +171,8 @@ def test_language_model_counts_hold_in_the_filter():
     rng = np.random.default_rng(3)
     keys, n = np.unique(rng.integers(0, 2**63, 20000, dtype=np.uint64)), rng.zipf(1.8, 20000)
     level = np.searchsorted(language_model.LEAST, np.minimum(n, 10**9), side="right") - 1
-    model = language_model.Model([language_model.filled(keys, level)])
+    bits = language_model.filled(keys, level)
+    model = language_model.Model([len(bits)], bits)
     found = model.levels(keys)
     assert (found >= level).all() and (found > level).mean() < 0.02
     assert (model.levels(rng.integers(2**63, 2**64, 20000, dtype=np.uint64)) > 0).mean() < 0.02
