@@ -29,17 +29,6 @@ def seen_again(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, probes: int
 ) -> Broadcast:
     """The second filter. ``keys_of`` yields 64-bit keys of a batch, each once per document; ``bits``: a power of two."""
-    return _filled(rows, keys_of, bits, probes, again=True)
-
-
-def seen(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, probes: int
-) -> Broadcast:
-    """A plain Bloom filter of all keys."""
-    return _filled(rows, keys_of, bits, probes, again=False)
-
-
-def _filled(rows: DataFrame, keys_of: Callable, bits: int, probes: int, again: bool) -> Broadcast:
 
     def send(batches):
         for batch in batches:
@@ -58,15 +47,14 @@ def _filled(rows: DataFrame, keys_of: Callable, bits: int, probes: int, again: b
             for k, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if k != own:
                     if own is not None:
-                        yield full(own, twice if again else once)
-                    own, once, twice = k, np.zeros(SLICE_BITS, dtype=bool), np.zeros(SLICE_BITS if again else 0, dtype=bool)
+                        yield full(own, twice)
+                    own, once, twice = k, np.zeros(SLICE_BITS, dtype=bool), np.zeros(SLICE_BITS, dtype=bool)
                 at = np.frombuffer(packed.as_buffer(), dtype=np.uint32)
-                if again:
-                    twice[at[once[at]]] = True
-                    twice[at[1:][at[1:] == at[:-1]]] = True
+                twice[at[once[at]]] = True
+                twice[at[1:][at[1:] == at[:-1]]] = True
                 once[at] = True
         if own is not None:
-            yield full(own, twice if again else once)
+            yield full(own, twice)
 
     def full(k, marks):
         return pa.RecordBatch.from_arrays([pa.array([k]), pa.array([np.packbits(marks).tobytes()], pa.binary())], ["slice", "bits"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.filters import maybe_repeated, seen_again
+from courtside.llm.filters import SLICE_BITS, maybe_repeated, seen_again
 from courtside.llm.tables import written
 from courtside.llm.words import Texts, mix, pieces
 
@@ -38,11 +38,12 @@ def _of(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def drop_shared_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 28, probes: int = 2
+    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 31, probes: int = 2
 ) -> DataFrame:
     """Documents without the lines that at least ``min_docs`` documents have; the largest ``doc_id`` keeps them.
 
-    ``filter_bits``: size of each Bloom filter, 32 MB by default and a power of two.
+    The Bloom filters grow with the text. ``filter_bits``: their greatest size, 256 MB by default and a power of two.
+    Beyond it, more unrepeated lines are shuffled and counted; the result stays the same.
     """
     rows = docs.select("doc_id", "text").filter("doc_id is not null")
 
@@ -51,14 +52,16 @@ def drop_shared_lines(
             owner, _, _, _, keys = line_keys(texts, min_chars)
             yield keys[np.unique(_of(owner, keys), return_index=True)[1]]
 
-    again = seen_again(rows, keys_of, filter_bits, probes)
+    length = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = min(max(1 << int(10 * length // max(min_chars, 1)).bit_length(), SLICE_BITS), filter_bits)
+    again = seen_again(rows, keys_of, bits, probes)
 
     def suspects(batches):
         for batch in batches:
             for low, _, texts in pieces(batch.column(1)):
                 owner, _, begin, end, keys = line_keys(texts, min_chars)
                 at = np.unique(_of(owner, keys), return_index=True)[1]
-                at = at[maybe_repeated(again.value, keys[at], filter_bits, probes)]
+                at = at[maybe_repeated(again.value, keys[at], bits, probes)]
                 raw = texts.data.tobytes()
                 lines = [raw[a:b] for a, b in zip(begin[at].tolist(), end[at].tolist())]
                 ids = batch.column(0).take(pa.array(owner[at] + low))
