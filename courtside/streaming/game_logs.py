@@ -55,12 +55,10 @@ def run_stream(
     run_dir: str,
     derived: tuple[Derived, ...] = (),
     files_per_batch: int | None = None,
-    state_partitions: int | None = None,
 ) -> str:
     """Process everything landed under ``landing`` into ``<run_dir>/curated``; returns that path.
 
     Progress lives in ``<run_dir>/checkpoint``: running again resumes where the last run stopped.
-    ``state_partitions``: see ``start_upsert``.
     """
     target = f"{run_dir}/curated"
     query = start_upsert(
@@ -69,7 +67,6 @@ def run_stream(
         target,
         f"{run_dir}/checkpoint",
         derived,
-        state_partitions=state_partitions,
     )
     query.awaitTermination()
     return target
