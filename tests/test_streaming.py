@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from compare import normalise
 from courtside import schema as S
 from courtside.operators import columns as C
+from courtside.operators.versions import latest_versions
 from courtside.plans import features as PF
 from courtside.plans import games as PG
 from courtside.plans import modeling as PM
@@ -140,3 +143,22 @@ def test_registered_streams_resume(spark, tmp_path, odd):
         assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
     run = landing_run_dir(spark, "stream_team_playoff_records", str(landing))
     assert len([d for d in os.listdir(f"{run}/curated") if d.startswith("batch=")]) == 2
+
+
+def test_older_landing_on_another_date_changes_no_points(spark, tmp_path, odd):
+    """Batches hold no state, so an older landing must lose against the written versions, whatever its date."""
+    table = pq.read_table(os.path.join(odd, f"{S.PLAYER_GAME_LOGS}.parquet")).sort_by(S.LOADED_AT)
+    newest, landing = table.slice(len(table) - 200), tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(newest, str(landing / "a.parquet"))
+    schema, run = spark.read.parquet(str(landing)).schema, str(tmp_path / "run")
+    older = newest.to_pandas().assign(GAME_DATE=newest["GAME_DATE"][0].as_py())
+    older[S.LOADED_AT] -= pd.Timedelta(days=400)
+    for name in ("a", "b"):
+        if name == "b":
+            pq.write_table(pa.Table.from_pandas(older, newest.schema, preserve_index=False), str(landing / "b.parquet"))
+        SG.run_stream(spark, str(landing), schema, S.PLAYER_GAME_KEY, run, (SG.LEAGUE_DAILY_POINTS,))
+        daily = read_derived(spark, derived_dir(f"{run}/curated", SG.LEAGUE_DAILY_POINTS), SG.LEAGUE_DAILY_POINTS)
+        want = SG.LEAGUE_DAILY_POINTS.compute(latest_versions(spark.read.parquet(str(landing)), S.PLAYER_GAME_KEY))
+        assert normalise(daily.collect()) == normalise(want.select(*daily.columns).collect())
+    assert not os.path.exists(f"{run}/checkpoint/state")
