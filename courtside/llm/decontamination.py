@@ -50,10 +50,10 @@ def template_windows(rows: DataFrame, key: str, sizes: list[int]) -> DataFrame:
     words = words.withColumn("template", F.transform("words", lambda w: F.coalesce(_slot(w), w)))
     parts = []
     for size in sizes:
-        own = words.withColumn("windows", _windows(size))
+        own = words.withColumn("windows", _slots(size)).withColumn("windows", _windows(size))
         named = F.filter("windows", lambda w: F.exists(w["slots"], _is_name))
         parts.append(own.select(key, F.inline(F.concat("windows", F.transform(named, lambda w: _with_plain_names(w, size))))))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).withColumn("match", F.coalesce("match", "window"))
 
 
 def _is_name(word: Column) -> Column:
@@ -64,14 +64,21 @@ def _hash(words: str, i: Column, size: int) -> Column:
     return F.xxhash64(*[F.get(words, i + k) for k in range(size)], F.lit(size))
 
 
+def _slots(size: int) -> Column:
+    """Place and replaced values of every window."""
+    at = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
+    return F.transform(at, lambda i: F.struct(i.alias("at"), F.filter(F.slice("words", i + 1, size), lambda w: w < ":").alias("slots")))
+
+
 def _windows(size: int) -> Column:
-    def window(i: Column) -> Column:
-        slots = F.filter(F.slice("words", i + 1, size), lambda w: w < ":")
+    """The windows with their hashes; ``match`` is left null where it equals ``window``."""
+
+    def window(w: Column) -> Column:
         # A list of numbers has no template of its own, so it only matches the same numbers.
-        own = F.when(F.size(slots) < size, _hash("template", i, size)).otherwise(_hash("words", i, size))
-        return F.struct(i.alias("at"), own.alias("window"), own.alias("match"), slots.alias("slots"))
+        own = F.when(F.size(w["slots"]) < size, _hash("template", w["at"], size)).otherwise(_hash("words", w["at"], size))
+        return F.struct(w["at"].alias("at"), own.alias("window"), F.lit(None).cast("long").alias("match"), w["slots"].alias("slots"))
 
-    return F.transform(F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)), window)
+    return F.transform("windows", window)
 
 
 def _with_plain_names(window: Column, size: int) -> Column:

@@ -229,6 +229,11 @@ def test_leaks_are_found_with_other_values(spark, odd_docs, no_docs):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_values_of_a_window_are_cut_out_once(spark, odd_docs):
+    windows = decontamination.template_windows(odd_docs, "doc_id", [5]).drop("window")
+    assert windows._jdf.queryExecution().optimizedPlan().toString().count("slice(") == 1
+
+
 def test_leaks_are_found_next_to_variants_of_the_same_item(spark):
     item = "Yesterday my friend Anna had 12 apples and gave 5 of them to Anna, so 12 minus 5 were left."
     variants = [item.replace("Anna", name).replace("12", a).replace("5", b) for name, a, b in (("Bob", "9", "3"), ("Zoe", "80", "70"), ("Abe", "10", "11"))]
