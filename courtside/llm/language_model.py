@@ -23,6 +23,7 @@ from, each time. An empty table gives an empty result, and further columns are i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,30 @@ def all_parts(counts: DataFrame, parts: int) -> tuple[list[int], bytes]:
     return [len(x) for x in found], b"".join(found)
 
 
+def answered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels of the keys that pieces of text ask of each ``part``, whose own row with its bits comes first and has no ``piece``."""
+    part, model = None, None
+    for batch in batches:
+        owners, asking = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+        data = [x.as_buffer() for x in batch.column(2)]
+        # A part asks for few keys of each piece of text, so those of many pieces are looked up together.
+        load = np.cumsum([0 if piece is None else x.size for piece, x in zip(asking, data)]) >> 21
+        cuts = np.flatnonzero((np.diff(owners) != 0) | (np.diff(load) != 0)) + 1
+        levels = []
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(owners)]):
+            if low < high and asking[low] is None:
+                part, model = owners[low], Model([data[low].size], data[low])
+                levels.append(b"")
+                low += 1
+            if low < high:
+                keys = np.frombuffer(b"".join(data[low:high]), dtype=np.uint64)
+                found = (model.levels(keys) if owners[low] == part else np.zeros(len(keys))).astype(np.uint8).tobytes()
+                ends = np.cumsum([x.size // 8 for x in data[low:high]]).tolist()
+                levels += [found[i:j] for i, j in zip([0, *ends], ends)]
+        answers = pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), pa.array(levels, pa.binary())], ["piece", "part", "data"])
+        yield answers.filter(batch.column(1).is_valid())
+
+
 def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -> DataFrame:
     """``row`` and ``score`` by a filter none of whose parts leaves its task."""
 
@@ -232,17 +257,6 @@ def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -
                 cut = pa.array([keys[w].tobytes() for w in where], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([piece] * len(owners), pa.string()), cut], ["part", "piece", "data"])
 
-    def answer(batches):
-        part, model = None, None
-        for batch in batches:
-            for owner, piece, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if piece is None:
-                    part, model = owner, Model([len(data.as_buffer())], data.as_buffer())
-                    continue
-                keys = np.frombuffer(data.as_buffer(), dtype=np.uint64)
-                level = model.levels(keys) if owner == part else np.zeros(len(keys))
-                yield pa.RecordBatch.from_pylist([{"piece": piece, "part": owner, "data": level.astype(np.uint8).tobytes()}])
-
     def score(batches):
         def scores(text, found):
             own = np.frombuffer(text["data"], dtype=np.uint64)
@@ -251,21 +265,20 @@ def split_scores(docs: DataFrame, counts: DataFrame, parts: int, total: float) -
 
         text, found = None, []
         for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                if row["part"] >= 0:
-                    found.append(row["data"])
+            for k, (owner, data) in enumerate(zip(batch["part"].to_pylist(), batch["data"])):
+                if owner >= 0:
+                    found.append(data.as_py())
                     continue
                 if text:
                     yield scores(text, found)
-                text, found = row, []
+                text, found = batch.slice(k, 1).to_pylist()[0], []
         if text:
             yield scores(text, found)
 
     texts = written(docs.select("row", "text").mapInArrow(hashed, "piece string, rows array<string>, sizes array<long>, data binary"), "hashed-texts")
     bits = counts.filter("part is not null").select("part", F.lit(None).cast("string").alias("piece"), F.col("bits").alias("data"))
     both = bits.unionByName(texts.select("piece", "data").mapInArrow(ask, "part long, piece string, data binary"))
-    answers = both.repartition("part").sortWithinPartitions("part", F.col("piece").asc_nulls_first()).mapInArrow(answer, "piece string, part long, data binary")
+    answers = both.repartition("part").sortWithinPartitions("part", F.col("piece").asc_nulls_first()).mapInArrow(answered, "piece string, part long, data binary")
     back = texts.withColumn("part", F.lit(-1).cast("long")).unionByName(answers, allowMissingColumns=True)
     return back.repartition("piece").sortWithinPartitions("piece", "part").mapInArrow(score, "row string, score double")
 

@@ -167,6 +167,21 @@ def test_language_model_scores_alike_with_a_broadcast_and_a_split_filter(spark,
     assert scores(1 << 23) == scores(1 << 10)
 
 
+def test_language_model_looks_up_keys_of_many_pieces_together(monkeypatch):
+    keys = np.sort(language_model.mix(np.arange(1, 601, dtype=np.uint64)))
+    bits = language_model.filled(keys[:300], np.full(300, 3))
+    asked = [("a", 0, bits)] + [("a", k, keys[k::60].tobytes()) for k in range(1, 60)] + [("b", k, keys[k::60].tobytes()) for k in range(1, 3)]
+    rows = [(ord(part), f"piece {k}" if k else None, data) for part, k, data in asked]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "piece", "data"])
+    calls, levels = [], language_model.Model.levels
+    monkeypatch.setattr(language_model.Model, "levels", lambda model, own: calls.append(len(own)) or levels(model, own))
+    found = pa.Table.from_batches(language_model.answered([batch])).to_pylist()
+    assert calls == [590] and [r["piece"] for r in found] == [r[1] for r in rows[1:]]
+    alone = language_model.Model([len(bits)], bits)
+    assert all(row["data"] == levels(alone, keys[k::60]).astype(np.uint8).tobytes() for k, row in enumerate(found[:59], 1))
+    assert all(row["data"] == bytes(10) for row in found[59:])  # a part without bits knows no key
+
+
 def test_language_model_counts_hold_in_the_filter():
     rng = np.random.default_rng(3)
     keys, n = np.unique(rng.integers(0, 2**63, 20000, dtype=np.uint64)), rng.zipf(1.8, 20000)
