@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
 from courtside.llm.filters import SLICE_BITS, maybe_repeated, seen_again
-from courtside.llm.tables import written
+from courtside.llm.tables import narrow, written
 from courtside.llm.words import Texts, mix, pieces, windows
 
 CLASS_RATIO = 1.5
@@ -131,8 +131,8 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     print_ = [F.xxhash64("text").alias("p"), F.xxhash64("text", F.lit(1)).alias("q")]
     prints = written(texts.filter("doc_id is not null").select("doc_id", *print_), "text-prints")
     firsts = prints.groupBy("p", "q").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = prints.join(written(firsts, "copied-texts"), ["p", "q"]).filter("doc_id <> first").select("doc_id", "p", "q").distinct()
-    return texts.withColumns({"p": print_[0], "q": print_[1]}).join(written(later, "later-copies"), ["doc_id", "p", "q"], "left_anti").select("doc_id", "text")
+    later = prints.join(written(firsts, "copied-texts"), ["p", "q"]).filter("doc_id <> first").select("doc_id", "p", "q")
+    return texts.withColumns({"p": print_[0], "q": print_[1]}).join(narrow(later, "later-copies"), ["doc_id", "p", "q"], "left_anti").select("doc_id", "text")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits: int = 1 << 31) -> DataFrame:
@@ -185,7 +185,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, filter_bits:
         made = [_lists(*shingle_sets(part, n), len(part)) for _, _, part in pieces(column)]
         return pa.concat_arrays(made) if made else pa.array([], pa.list_(pa.int64()))
 
-    wanted = texts.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = texts.join(narrow(hits.select("doc_id"), "compared-documents"), "doc_id", "left_semi")
     sets = written(wanted.select("doc_id", F.arrow_udf(grams_of, "array<long>")("text").alias("grams")), "compared-sets")
     stars = _compared(stars, sets, percent).select(
         "a", "b", "near", F.size("grams_a").alias("size_a"), F.size("grams_b").alias("size_b"),
@@ -239,8 +239,8 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     Rows without a ``doc_id`` all stay.
     """
     groups = written(similar_groups(docs, n, percent).filter("doc_id is not null").select("doc_id", "component_id"), "similar-groups")
-    rows = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    rows = docs.join(narrow(groups.filter("doc_id <> component_id").select("doc_id"), "similar-documents"), "doc_id", "left_anti")
+    repeated = narrow(groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id"), "repeated-documents")
     order = Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct(*docs.columns)))
     again = rows.join(repeated, "doc_id", "left_semi").withColumn("_place", F.row_number().over(order)).filter("_place = 1").drop("_place")
     return rows.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)

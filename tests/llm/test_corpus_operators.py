@@ -87,6 +87,20 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert jaccard_join.one_of_each_group(no_docs).count() == 0
 
 
+def test_joins_with_few_documents_do_not_shuffle_texts(spark):
+    """Even where no table is small enough to be broadcast by itself."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        texts = [prose(k // 2, 40) for k in range(20)]
+        kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows_of(texts), SCHEMA))
+        assert sorted(r[0] for r in kept.select("doc_id").collect()) == list(range(0, 20, 2))
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (100, 95), (7, 7)], "a long, b long")
     assert {(r["id"], r["component"]) for r in connected_components(links).collect()} == {(k, 0) for k in range(1, 41)} | {(95, 90), (100, 90)}
