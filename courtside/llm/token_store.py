@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,65 +32,139 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.tables import written
-from courtside.llm.words import mix
+from courtside.llm.words import SPACE, Texts, mix
 from courtside.session import new_run_dir
 
 NO_ID = -(2**63)
 MANIFEST = "file string, first_id long, documents long, ids long"
 
-# White space and closing marks of the byte-level pre-tokenizer, which never joins what these pieces separate.
-_WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_MARKS = f"[.,;:!?]+(?![^{_WS}])"
-_PIECES = re.compile(f" ?[^\\W_]+(?={_MARKS})|{_MARKS}| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+# White space of the byte-level pre-tokenizer beyond ASCII, as numbers of three bytes, and the first bytes of these characters.
+_WIDE = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+_WIDE_SPACE = np.array([int.from_bytes(c.encode().ljust(3, b"\0"), "big") for c in _WIDE])
+_WIDE_LEAD = np.isin(np.arange(256), list(b"\xc2\xe1\xe2\xe3"))
+# Marks, and what they start a new token after: ASCII letters and digits, and letters of two bytes by their first one.
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_WORD = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_LETTER_LEAD = np.isin(np.arange(256), list(b"\xc4\xc5\xd0\xd1"))
+
+
+def _spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space."""
+    space, at = SPACE[data], np.flatnonzero(_WIDE_LEAD[data])
+    near = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.int64)
+    three = data[at] >= 0xE0
+    found = np.isin(near[at] << 16 | near[at + 1] << 8 | np.where(three, near[at + 2], 0), _WIDE_SPACE)
+    space[at[found]] = space[at[found] + 1] = True
+    space[at[found & three] + 2] = True
+    return space
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> Texts:
+    """Cut texts where the pre-tokenizer always does, so that each piece has the same ids wherever it stands.
+
+    A word takes one space before it along; what else is in a run of white space stays together. Marks after a word are a piece.
+    """
+    space, cut = _spaces(data), np.zeros(len(data) + 1, dtype=bool)
+    cut[offsets] = True
+    opens = np.flatnonzero(space[:-1] & ~space[1:] & ~cut[1:-1]) + 1
+    last = opens - 1
+    for _ in range(2):
+        last -= (data[last] & 0xC0) == 0x80
+    cut[1:-1] |= ~space[:-1] & space[1:]
+    cut[last] = True
+    cut[opens[data[last] != 32]] = True
+    marks = np.flatnonzero(_MARK[data])
+    marks = marks[marks > 1]
+    cut[marks[_WORD[data[marks - 1]] | _LETTER_LEAD[data[marks - 2]]]] = True
+    starts = np.flatnonzero(cut[:-1])
+    return Texts(data, offsets, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, offsets))
 
 
 class Encoder:
     """A byte-level BPE tokenizer that remembers the ids of words.
 
-    Once ``keep`` words are known, they become the older ones, of which those that occur again are kept.
+    Each word has one place in a table of fixed size, by its 64-bit hash; a new word takes the place of an older one.
+    ``places``: a power of two. Words with more than ``WIDTH`` ids are not remembered.
     """
 
-    def __init__(self, file: str, keep: int = 400_000):
+    WIDTH = 8
+
+    def __init__(self, file: str, places: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.keep, self.known, self.older = Tokenizer.from_file(file), keep, {}, {}
+        self.tokenizer = Tokenizer.from_file(file)
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.blank = re.compile(f"[{_WS}]")
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
+        self.keys, self.sizes = np.zeros(places, np.uint64), np.zeros(places, np.int8)
+        self.ids = np.zeros((places, self.WIDTH), self.dtype)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, one after the other, and how many each has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([x for own in ids for x in own], self.dtype), np.array([len(own) for own in ids], np.int64)
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of many words from one call: line breaks keep them apart, and no word holds one."""
-        ids = np.frombuffer(self._ids(["\n".join(words)])[0], dtype=self.dtype)
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same from one call for many words: line breaks keep them apart, and no word holds one."""
+        ids = self._each(["\n".join(words)])[0]
         breaks = np.flatnonzero(ids == self.line_break)
-        if len(breaks) != max(len(words) - 1, 0):
-            return self._ids(words)
-        packed, width = ids.tobytes(), self.dtype.itemsize
-        starts, ends = [0, *((breaks + 1) * width).tolist()], [*(breaks * width).tolist(), len(packed)]
-        return [packed[a:b] for a, b in zip(starts, ends)]
+        if len(breaks) != len(words) - 1:
+            return self._each(words)
+        return np.delete(ids, breaks), np.diff(np.concatenate([[-1], breaks, [len(ids)]])) - 1
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of ASCII letters, which the pre-tokenizer leaves whole but for its sign for a space."""
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(word.replace(" ", "\u0120"))] for word in words]
+        return np.array([x for own in ids for x in own], self.dtype), np.array([len(own) for own in ids], np.int64)
+
+    def _new(self, texts: Texts, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some pieces, and how many each has."""
+        raw = texts.data.tobytes()
+        pieces = [raw[a:b].decode() for a, b in zip(texts.starts[at].tolist(), texts.ends[at].tolist())]
+        kind = np.array([0 if x.isascii() and x.lstrip(" ").isalpha() else 1 + x.isspace() for x in pieces])
+        sizes, found = np.zeros(len(at), np.int64), []
+        for k, encode in enumerate((self._letters, self._words, self._each)):
+            ids, sizes[kind == k] = encode([pieces[i] for i in np.flatnonzero(kind == k).tolist()])
+            found.append(ids)
+        out, of = np.zeros(sizes.sum(), self.dtype), np.repeat(kind, sizes)
+        for k, ids in enumerate(found):
+            out[of == k] = ids
+        return out, sizes
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text, the same as from one call of the tokenizer for each."""
-        plain = [not any(s in text for s in self.special) for text in texts]
-        split = [_PIECES.findall(text) if own else [] for text, own in zip(texts, plain)]
-        if len(self.known) > self.keep:
-            self.known, self.older = {}, self.known
-        lacking = set().union(*split) - self.known.keys()
-        again = lacking & self.older.keys()
-        self.known.update((x, self.older[x]) for x in again)
-        new = list(lacking - again)
-        words = [x for x in new if not self.blank.match(x[-1])]
-        self.known.update(zip(words, self._word_ids(words)))
-        spaces = [x for x in new if self.blank.match(x[-1])]
-        self.known.update(zip(spaces, self._ids(spaces)))
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for k in (k for k, own in enumerate(plain) if not own):
-            out[k] = self._ids([texts[k]])[0]
-        return out
+        whole = [k for k, text in enumerate(texts) if any(s in text for s in self.special)]
+        raw = [text.encode() for text in texts]
+        for k in whole:
+            raw[k] = b""
+        cut = _cut(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        keys = cut.hashes()
+        place = (keys & np.uint64(len(self.keys) - 1)).astype(np.int64)
+        ids, sizes = self.ids[place], self.sizes[place].astype(np.int64)
+        lacking = np.flatnonzero((self.keys[place] != keys) | (sizes == 0))
+        long = np.zeros(0, self.dtype)
+        if len(lacking):
+            _, first, number = np.unique(keys[lacking], return_index=True, return_inverse=True)
+            new = lacking[first]
+            found, counts = self._new(cut, new)
+            begin = np.cumsum(counts) - counts
+            rows = found[np.minimum(begin[:, None] + np.arange(self.WIDTH), len(found) - 1)]
+            ids[lacking], sizes[lacking] = rows[number], counts[number]
+            long = np.concatenate([long, *(found[begin[k] : begin[k] + counts[k]] for k in number[counts[number] > self.WIDTH])])
+            short = np.flatnonzero(counts <= self.WIDTH)
+            short = short[np.unique(place[new[short]], return_index=True)[1]]
+            at = place[new[short]]
+            self.keys[at], self.sizes[at], self.ids[at] = keys[new[short]], counts[short], rows[short]
+        out, of_long = np.zeros(sizes.sum(), self.dtype), np.repeat(sizes > self.WIDTH, sizes)
+        out[~of_long] = ids[(np.arange(self.WIDTH) < sizes[:, None]) & (sizes <= self.WIDTH)[:, None]]
+        out[of_long] = long
+        packed, ends = out.tobytes(), np.concatenate([[0], np.cumsum(sizes)])[cut.first] * self.dtype.itemsize
+        done = [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        for k in whole:
+            done[k] = self._each([texts[k]])[0].tobytes()
+        return done
 
 
 _encoders: dict[str, Encoder] = {}

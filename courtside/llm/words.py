@@ -18,8 +18,8 @@ PIECE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
@@ -104,7 +104,7 @@ def split(column: pa.Array, lower: bool = True) -> Texts:
     low, high = int(offsets[0]), int(offsets[-1])
     raw = np.frombuffer(data, dtype=np.uint8)[low:high] if high > low else np.zeros(0, dtype=np.uint8)
     offsets, data = offsets - low, _LOWER[raw] if lower else raw
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     opens, closes = inside.copy(), inside.copy()

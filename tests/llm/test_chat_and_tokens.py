@@ -81,6 +81,16 @@ def test_keyed_access_finds_documents_and_rejects_others(spark, tmp_path, tokeni
     assert found == 1000
 
 
+def test_words_are_remembered_in_a_table_of_fixed_size(tokenizer_file):
+    encoder = token_store.Encoder(tokenizer_file, places=16)
+    parts = ["some", " words", ".", "...", "!", " ", "  ", "\n", "\n\n", "\xa0", "\u3000", "\u0436", "\xe9", "\xd7", "'s", "12", "<|endoftext|>", " " + "xq" * 30]
+    texts = ["".join(parts[(k * a + k * k // 7) % len(parts)] for k in range(40)) for a in range(1, 60)] + ["", " ", "a \n b"]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == want
+    assert len(encoder.keys) == len(encoder.ids) == 16 and encoder.sizes.any()
+
+
 def test_a_damaged_index_is_noticed(spark, tmp_path, tokenizer_file):
     folder = f"file://{tmp_path}/store"
     df = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
