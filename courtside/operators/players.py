@@ -235,11 +235,12 @@ def teammate_pairs(rows: DataFrame) -> DataFrame:
 
     The players of each game are listed first (a team fields a dozen or so), so pairs come from these short lists in
     the same pass that counts the team's games. What a pair played apart is the team's total less what it played together.
+    The lists are brought together by team, so that a task holds each pair once and only those of its own teams.
     """
     team = ["SEASON", "TEAM_ID"]
     games = rows.groupBy(*team, "GAME_ID").agg(
         F.array_sort(F.collect_set("PLAYER_ID")).alias("_players"), F.max((F.col("WL") == "W").cast("long")).alias("_won")
-    )
+    ).repartition(*team)
     later = "slice(_players, i + 2, size(_players))"
     pairs = F.expr(f"flatten(transform(_players, (a, i) -> transform({later}, b -> struct(a AS player_a, b AS player_b))))")
     together = games.select(*team, F.coalesce("_won", F.lit(0)).alias("_won"), F.inline(pairs)).groupBy(*team, "player_a", "player_b").agg(

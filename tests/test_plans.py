@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside import schema as S
 from courtside.functions.stats import correlation_long
+from courtside.operators.players import teammate_pairs
 from courtside.plans import features as PF
 from courtside.plans import games as PG
 from courtside.plans import jobs as PJ
@@ -71,3 +72,9 @@ def test_labelled_table_is_built_once(spark, sf001, monkeypatch, query):
 def test_games_are_paired_in_one_scan(spark, sf001):
     for query in (PG.series_results, PG.opponent_stats, PG.team_ratings_from_logs):
         assert plan_of(query(spark, sf001)).split("\n\n")[0].count("Scan parquet") == 1
+
+
+def test_pairs_of_teammates_are_counted_where_they_are_made(spark):
+    rows = spark.createDataFrame([("s", 1, "g", 7, "W"), ("s", 1, "g", 8, "W")], "SEASON string, TEAM_ID long, GAME_ID string, PLAYER_ID long, WL string")
+    above = plan_of(teammate_pairs(rows)).split("\n\n")[0].split("Generate")
+    assert len(above) == 2 and "Exchange" not in above[0]
